@@ -28,9 +28,22 @@ NAME_WHITESPACE = r" \t\n\f\r"
 _WORD = "A-Za-z0-9_"
 
 
+# The same characters as a plain set, for the native trim.
+WHITESPACE_CHARS = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_cell(c: Column) -> Column:
-    """Strip edge Unicode white space; empty text becomes NULL."""
-    return F.nullif(F.regexp_replace(c, _EDGE_WHITESPACE, ""), F.lit(""))
+    """Strip edge Unicode white space; empty text becomes NULL.
+
+    Most cells have no edge white space, so the trim only runs when the
+    first or last character is white space.
+    """
+    edges = list(WHITESPACE_CHARS)
+    padded = F.substring(c, 1, 1).isin(edges) | F.substring(c, -1, 1).isin(edges)
+    stripped = F.when(padded, F.trim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
+    return F.nullif(stripped, F.lit(""))
 
 
 def trim_space_separators(c: Column) -> Column:

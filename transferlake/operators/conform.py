@@ -154,8 +154,31 @@ def _one_per_code(codes: DataFrame) -> DataFrame:
         F.min("label").alias("label"), F.min("category").alias("category"))
 
 
+def name_candidates(sheet_names: DataFrame, postal_names: DataFrame) -> DataFrame:
+    """Every text Silver can take its neighborhood name from: the cleaned sheet
+    names, the postal names, and empty text standing for none."""
+    sheet = sheet_names.select(F.col("bairro").alias("_source_name"))
+    postal = postal_names.select(F.col("bairro_from_cep").alias("_source_name"))
+    empty = postal_names.sparkSession.range(1).select(F.lit("").alias("_source_name"))
+    return sheet.unionByName(postal).unionByName(empty).where(F.col("_source_name").isNotNull())
+
+
+def canonical_names(candidates: DataFrame, name_mode: str = "partial") -> DataFrame:
+    """Canonical name per distinct candidate text (empty text stands for none).
+
+    The rule chain runs once per distinct name instead of once per row;
+    the mapping is broadcast when its row count is within the broadcast
+    limit and joined by a shuffle otherwise.
+    """
+    distinct = candidates.select("_source_name").distinct()
+    mapping = distinct.select("_source_name", NAME_MODES[name_mode](F.nullif(F.col("_source_name"), F.lit("")))
+                              .alias("bairro_normalized"))
+    return checked_broadcast(mapping)
+
+
 def enrich_transfers(typed: DataFrame, names: DataFrame, use_codes: DataFrame,
-                     standard_codes: DataFrame, run_time, name_mode: str = "partial") -> DataFrame:
+                     standard_codes: DataFrame, run_time, name_mode: str = "partial",
+                     name_map: DataFrame | None = None) -> DataFrame:
     """Silver rows from typed rows: postal neighborhood, canonical name, code labels,
     unit price, surrogate key and creation time. One output row per input row."""
     lookup = checked_broadcast(names.select(F.col("cep").alias("_postal_key"), "bairro_from_cep"))
@@ -165,17 +188,20 @@ def enrich_transfers(typed: DataFrame, names: DataFrame, use_codes: DataFrame,
     standards = checked_broadcast(_one_per_code(code_table(standard_codes, "standard")).select(
         F.col("code").alias("padrao_codigo"), F.col("label").alias("_padrao_label"),
         F.col("category").alias("padrao_categoria")))
-    normalize = NAME_MODES[name_mode]
     enriched = (typed.withColumn("_postal_key", postal_key(F.col("cep")))
                 .join(lookup, "_postal_key", "left")
                 .join(uses, "uso_codigo", "left")
-                .join(standards, "padrao_codigo", "left"))
+                .join(standards, "padrao_codigo", "left")
+                .withColumn("_source_name", F.coalesce(F.col("bairro_raw"), F.col("bairro_from_cep"), F.lit(""))))
+    if name_map is None:
+        name_map = canonical_names(enriched.select("_source_name"), name_mode)
+    enriched = enriched.join(name_map, "_source_name", "left")
     return enriched.select(
         surrogate_key(F.col("sql_cadastro"), F.col("data_transacao").cast("string"),
                       F.col("valor_transacao").cast("decimal(18,2)").cast("string"),
                       F.col("source_sheet")).alias("transaction_id"),
         "sql_cadastro", "nome_logradouro", "numero", "complemento", "bairro_raw", "bairro_from_cep",
-        normalize(F.coalesce(F.col("bairro_raw"), F.col("bairro_from_cep"))).alias("bairro_normalized"),
+        "bairro_normalized",
         "referencia", "cep", "natureza_transacao_codigo", "natureza_transacao_descricao",
         "valor_transacao", "data_transacao", "month_year", "valor_venal_referencia",
         "proporcao_transmitida_pct", "valor_venal_proporcional", "base_calculo", "tipo_financiamento",

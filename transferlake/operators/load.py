@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transferlake import config
 from transferlake.functions.text import strip_cell
-from transferlake.session import checked_broadcast, run_timestamp
+from transferlake.session import checked_broadcast, run_timestamp, spread_for_cpu
 
 RAW_COLUMNS = config.KEPT_FIELDS + ["source_sheet", "ingested_at"]
 
@@ -61,7 +61,7 @@ def conform_rows(rows: DataFrame, run_time) -> DataFrame:
     """Raw-table shape of sheet rows: blank rows skipped, kept cells cleaned,
     restricted cells dropped, lineage columns added."""
     present = [c for c in config.ALL_CELL_FIELDS if c in rows.columns]
-    kept = rows.where(~is_blank_row(present))
+    kept = spread_for_cpu(rows.where(~is_blank_row(present)))
     for c in config.KEPT_FIELDS:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast("string"))

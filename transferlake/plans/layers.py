@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transferlake.operators import conform, gold, load
+from transferlake.operators import conform, gold, load, medians
 from transferlake.sources.tables import Inputs
 
 # Fixed run and check times used by the report jobs, so results are repeatable.
@@ -32,6 +32,20 @@ class Layers:
     def from_dir(cls, spark: SparkSession, tables_dir: str, **kw) -> "Layers":
         return cls(Inputs.read(spark, tables_dir), **kw)
 
+    @cached_property
+    def strategy(self) -> str | None:
+        """Median strategy for the Gold builds.
+
+        No group can hold more rows than the delivered sheet rows, so when
+        that count is under the hash strategy's limit the groups are proven
+        small and no probe of group sizes is needed.
+        """
+        if self.median_strategy:
+            return self.median_strategy
+        spark = self.inputs.transfer_rows.sparkSession
+        limit = int(spark.conf.get(medians.MAX_GROUP_CONF, str(medians.DEFAULT_MAX_GROUP_ROWS)))
+        return "hash" if self.inputs.transfer_rows.count() <= limit else None
+
     @cached_property
     def raw(self) -> DataFrame:
         return load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time)
@@ -52,19 +66,25 @@ class Layers:
     def code_tables(self) -> DataFrame:
         return conform.load_code_tables(self.inputs.use_codes, self.inputs.standard_codes)
 
+    @cached_property
+    def name_map(self) -> DataFrame:
+        sheet_names = load.clean_cells(self.inputs.transfer_rows.select("bairro"), ["bairro"])
+        return conform.canonical_names(conform.name_candidates(sheet_names, self.postal_names), self.name_mode)
+
     @cached_property
     def silver(self) -> DataFrame:
         return conform.enrich_transfers(self.typed, self.postal_names, self.inputs.use_codes,
-                                        self.inputs.standard_codes, self.run_time, self.name_mode)
+                                        self.inputs.standard_codes, self.run_time, self.name_mode,
+                                        self.name_map)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return gold.build_monthly_summary(self.silver, self.run_time, self.median_strategy)
+        return gold.build_monthly_summary(self.silver, self.run_time, self.strategy)
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return gold.build_neighborhood_ranking(self.silver, self.run_time, self.median_strategy)
+        return gold.build_neighborhood_ranking(self.silver, self.run_time, self.strategy)
 
     @cached_property
     def unit_price(self) -> DataFrame:
-        return gold.build_unit_price_summary(self.silver, self.run_time, self.median_strategy)
+        return gold.build_unit_price_summary(self.silver, self.run_time, self.strategy)

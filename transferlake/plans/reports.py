@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake import config
-from transferlake.operators import conform, explore, gold
-from transferlake.plans.layers import Layers
+from transferlake.operators import conform, explore, gold, profile, quality
+from transferlake.plans.layers import DEFAULT_CHECK_TIME, Layers
 
 
 def layers(spark: SparkSession, tables_dir: str, **kw) -> Layers:
@@ -148,3 +148,160 @@ def rank_by_unit_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_unreliable_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking rows with reliability flags."""
     return explore.flag_unreliable_changes(layers(spark, tables_dir).ranking)
+
+
+def _code_tables(lay: Layers):
+    return (conform.code_table(lay.inputs.use_codes, "use"),
+            conform.code_table(lay.inputs.standard_codes, "standard"))
+
+
+def check_raw_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-table checks at the fixed check time."""
+    return quality.check_raw_transfers(layers(spark, tables_dir).raw, DEFAULT_CHECK_TIME)
+
+
+def check_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver checks."""
+    lay = layers(spark, tables_dir)
+    return quality.check_silver_transactions(lay.silver, *_code_tables(lay))
+
+
+def check_gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold checks over the three tables."""
+    lay = layers(spark, tables_dir)
+    return quality.check_gold_tables(lay.monthly, lay.ranking, lay.unit_price)
+
+
+def check_code_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code-table checks."""
+    return quality.check_code_tables(*_code_tables(layers(spark, tables_dir)))
+
+
+def privacy_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restricted registry columns in the raw table's schema."""
+    return quality.privacy_guard(layers(spark, tables_dir).raw)
+
+
+def all_check_results(lay: Layers, now: str = DEFAULT_CHECK_TIME) -> DataFrame:
+    """Every check result of one load, in check-result shape."""
+    use, std = _code_tables(lay)
+    return quality.union_all([
+        quality.privacy_results(quality.privacy_guard(lay.raw)),
+        quality.check_raw_transfers(lay.raw, now),
+        quality.check_silver_transactions(lay.silver, use, std),
+        quality.check_gold_tables(lay.monthly, lay.ranking, lay.unit_price),
+        quality.check_code_tables(use, std),
+    ])
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate verdict over all checks of the load."""
+    return quality.quality_gate(all_check_results(layers(spark, tables_dir)))
+
+
+def repeated_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids on more than one Silver row."""
+    return profile.repeated_transaction_ids(layers(spark, tables_dir).silver)
+
+
+def duplicate_transfer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated raw composite keys."""
+    return profile.duplicate_transfer_groups(layers(spark, tables_dir).raw)
+
+
+def unmatched_code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver codes unknown to the code tables."""
+    lay = layers(spark, tables_dir)
+    return profile.unmatched_code_rows(lay.silver, *_code_tables(lay))
+
+
+def gold_month_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows whose month is missing from the monthly table."""
+    lay = layers(spark, tables_dir)
+    return profile.gold_month_orphans(lay.monthly, lay.ranking, lay.unit_price)
+
+
+def check_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighborhood and priced counts against the city count per month."""
+    lay = layers(spark, tables_dir)
+    return profile.check_count_rollup(lay.monthly, lay.ranking, lay.unit_price)
+
+
+def check_sheet_row_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row floor per loaded sheet."""
+    return profile.check_sheet_row_floor(layers(spark, tables_dir).raw)
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every Silver column."""
+    return profile.null_profile(layers(spark, tables_dir).silver)
+
+
+def property_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct properties and ids against rows per month."""
+    return profile.property_key_profile(layers(spark, tables_dir).silver)
+
+
+def sheet_month_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction months touched by each load sheet."""
+    return profile.sheet_month_spread(layers(spark, tables_dir).silver)
+
+
+def name_split_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical names the default cleaning splits apart."""
+    return profile.name_split_candidates(layers(spark, tables_dir).silver)
+
+
+def layer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows through the layers and the origin of neighborhood names."""
+    lay = layers(spark, tables_dir)
+    return profile.layer_funnel(lay.raw, lay.silver, lay.monthly, lay.ranking, lay.unit_price)
+
+
+def postal_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postal codes naming more than one neighborhood."""
+    return profile.postal_name_conflicts(layers(spark, tables_dir).postal_lookup)
+
+
+def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered sheet before loading."""
+    lay = layers(spark, tables_dir)
+    return profile.sheet_inventory(lay.inputs.transfer_rows, lay.inputs.sheet_headers)
+
+
+def sheet_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header sets of delivered month sheets against the expected headers."""
+    return profile.sheet_schema_drift(layers(spark, tables_dir).inputs.sheet_headers)
+
+
+def check_code_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digit-only codes and garbled-encoding checks on Silver."""
+    return profile.check_code_values(layers(spark, tables_dir).silver)
+
+
+def known_fault_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known faults of the load."""
+    lay = layers(spark, tables_dir)
+    return profile.known_fault_profile(lay.silver, lay.inputs.sheet_headers, lay.ranking, _code_tables(lay)[0])
+
+
+def dedupe_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One Silver row per transaction id."""
+    return profile.dedupe_silver_transactions(layers(spark, tables_dir).silver)
+
+
+def monthly_summary_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly summary after removing repeated ids."""
+    lay = layers(spark, tables_dir)
+    deduped = profile.dedupe_silver_transactions(lay.silver)
+    return profile.monthly_summary_deduplicated(lay.silver, gold.build_monthly_summary(deduped, lay.run_time, lay.strategy))
+
+
+def approx_neighborhood_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate neighborhood monthly medians from quantile sketches."""
+    return profile.approx_neighborhood_medians(layers(spark, tables_dir).silver)
+
+
+def approx_distinct_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct properties per month."""
+    return profile.approx_distinct_properties(layers(spark, tables_dir).silver)

@@ -17,6 +17,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 # Largest row count a side may have to be broadcast.
@@ -83,6 +84,20 @@ def checked_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row expressions.
+
+    A few large input files can yield fewer partitions than cores; then
+    a round-robin repartition (sorted before partitioning, so retried
+    tasks produce the same rows) pays for itself. Inputs that already
+    have enough partitions are left alone, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def run_timestamp(value) -> F.Column:
     """A run time as a TIMESTAMP literal, read in the session time zone (UTC)."""
     return F.to_timestamp(F.lit(str(value)))
