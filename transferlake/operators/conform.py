@@ -176,16 +176,21 @@ def canonical_names(candidates: DataFrame, name_mode: str = "partial") -> DataFr
     return checked_broadcast(mapping)
 
 
-def enrich_transfers(typed: DataFrame, names: DataFrame, use_codes: DataFrame,
-                     standard_codes: DataFrame, run_time, name_mode: str = "partial",
+def enrich_transfers(typed: DataFrame, names: DataFrame, use_table: DataFrame,
+                     standard_table: DataFrame, run_time, name_mode: str = "partial",
                      name_map: DataFrame | None = None) -> DataFrame:
     """Silver rows from typed rows: postal neighborhood, canonical name, code labels,
-    unit price, surrogate key and creation time. One output row per input row."""
+    unit price, surrogate key and creation time. One output row per input row.
+
+    ``use_table`` and ``standard_table`` are (code, label, category) tables;
+    ``name_map`` maps every possible source name to its canonical name and
+    is built from the rows when omitted.
+    """
     lookup = checked_broadcast(names.select(F.col("cep").alias("_postal_key"), "bairro_from_cep"))
-    uses = checked_broadcast(_one_per_code(code_table(use_codes, "use")).select(
+    uses = checked_broadcast(_one_per_code(use_table).select(
         F.col("code").alias("uso_codigo"), F.col("label").alias("_uso_label"),
         F.col("category").alias("uso_categoria")))
-    standards = checked_broadcast(_one_per_code(code_table(standard_codes, "standard")).select(
+    standards = checked_broadcast(_one_per_code(standard_table).select(
         F.col("code").alias("padrao_codigo"), F.col("label").alias("_padrao_label"),
         F.col("category").alias("padrao_categoria")))
     enriched = (typed.withColumn("_postal_key", postal_key(F.col("cep")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferlake import config
@@ -85,3 +85,29 @@ def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run
     current = (transfer_rows.where(is_loadable_sheet(F.col("sheet_name")))
                .join(winners, ["sheet_name", "dropped_at"], "left_semi"))
     return conform_rows(current, run_time)
+
+
+def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
+    """Rows deleted and inserted per (drop, sheet) when drops apply one after another.
+
+    A drop replaces each loadable sheet it delivers, so the rows it
+    deletes are those of the sheet's previous delivery and the rows it
+    inserts are its own non-blank rows. The table size after a drop is a
+    running sum of (inserted - deleted) over drops in time order. All of
+    this runs on the small (sheet, drop) count table, never on the rows.
+    """
+    delivered = deliveries(sheet_headers)
+    counts = (transfer_rows.where(is_loadable_sheet(F.col("sheet_name")) & ~is_blank_row())
+              .groupBy("sheet_name", "dropped_at").agg(F.count("*").alias("_rows")))
+    per_delivery = delivered.join(counts, ["sheet_name", "dropped_at"], "left").withColumn(
+        "rows_inserted", F.coalesce(F.col("_rows"), F.lit(0).cast("long")))
+    by_sheet = Window.partitionBy("sheet_name").orderBy("dropped_at")
+    changes = per_delivery.withColumn(
+        "rows_deleted", F.coalesce(F.lag("rows_inserted").over(by_sheet), F.lit(0).cast("long")))
+    per_drop = changes.groupBy("dropped_at").agg(F.sum(F.col("rows_inserted") - F.col("rows_deleted")).alias("_delta"))
+    totals = per_drop.select(
+        "dropped_at",
+        F.sum("_delta").over(Window.orderBy("dropped_at").rowsBetween(Window.unboundedPreceding, 0))
+        .cast("long").alias("table_rows"))
+    return changes.join(totals, "dropped_at").select(
+        "dropped_at", F.col("sheet_name").alias("source_sheet"), "rows_deleted", "rows_inserted", "table_rows")

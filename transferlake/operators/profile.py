@@ -299,3 +299,21 @@ def reconcile_gold_to_silver(silver_grains: dict[str, DataFrame], gold_grains: d
                 F.lit(grain).alias("grain"), grain_key.alias("grain_key"), F.lit(m).alias("metric"),
                 s.cast("string").alias("silver_value"), g.cast("string").alias("gold_value")))
     return union_all(parts)
+
+
+def reconcile_layers(silver: DataFrame, monthly: DataFrame, ranking: DataFrame, unit_price: DataFrame) -> DataFrame:
+    """Recompute counts and medians at the three Gold grains from Silver and list differences."""
+    from transferlake.operators import gold
+
+    placeholder_time = "1970-01-01 00:00:00"
+    fresh_monthly = gold.build_monthly_summary(silver, placeholder_time, "hash")
+    fresh_ranking = gold.segment_month_summary(silver, strategy="hash")
+    fresh_unit = gold.build_unit_price_summary(silver, placeholder_time, "hash")
+    return reconcile_gold_to_silver(
+        {"monthly": fresh_monthly, "ranking": fresh_ranking, "unit_price": fresh_unit},
+        {"monthly": monthly, "ranking": ranking, "unit_price": unit_price},
+        {"monthly": ["month_year"], "ranking": ["bairro_normalized", "month_year"],
+         "unit_price": ["bairro_normalized", "uso_desc", "month_year"]},
+        {"monthly": ["transaction_count", "kpi_median_price", "kpi_median_price_per_m2"],
+         "ranking": ["transaction_count", "kpi_median_price", "kpi_median_price_per_m2"],
+         "unit_price": ["transaction_count", "kpi_median_price_per_m2"]})

@@ -199,6 +199,11 @@ def privacy_results(guard: DataFrame) -> DataFrame:
                         F.col("present").cast("double").alias("observed"), "status")
 
 
+def last_loaded(raw: DataFrame) -> DataFrame:
+    """Exactly one row: the greatest ingestion time (NULL when empty) and the row count."""
+    return raw.agg(F.max("ingested_at").alias("last_ingested_at"), F.count("*").alias("raw_rows"))
+
+
 def quality_gate(results: DataFrame) -> DataFrame:
     """Roll check results up to one verdict: fail if any fails, else warn if any warns, else pass."""
     agg = results.agg(F.count("*").alias("checks"),

@@ -73,9 +73,16 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return conform.enrich_transfers(self.typed, self.postal_names, self.inputs.use_codes,
-                                        self.inputs.standard_codes, self.run_time, self.name_mode,
-                                        self.name_map)
+        return conform.enrich_transfers(self.typed, self.postal_names, self.use_table, self.standard_table,
+                                        self.run_time, self.name_mode, self.name_map)
+
+    @cached_property
+    def use_table(self) -> DataFrame:
+        return conform.code_table(self.inputs.use_codes, "use")
+
+    @cached_property
+    def standard_table(self) -> DataFrame:
+        return conform.code_table(self.inputs.standard_codes, "standard")
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake import config
-from transferlake.operators import conform, explore, gold, profile, quality
+from transferlake.operators import conform, explore, gold, load, profile, quality
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, Layers
 
 
@@ -305,3 +305,20 @@ def approx_neighborhood_medians(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_distinct_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct properties per month."""
     return profile.approx_distinct_properties(layers(spark, tables_dir).silver)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows deleted and inserted per sheet as the drops apply one after another."""
+    inputs = layers(spark, tables_dir).inputs
+    return load.load_audit(inputs.transfer_rows, inputs.sheet_headers)
+
+
+def last_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest ingestion time in the raw table and its row count."""
+    return quality.last_loaded(layers(spark, tables_dir).raw)
+
+
+def reconcile_gold_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold recomputed from Silver against the Gold tables of the same load."""
+    lay = layers(spark, tables_dir)
+    return profile.reconcile_layers(lay.silver, lay.monthly, lay.ranking, lay.unit_price)
