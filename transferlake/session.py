@@ -103,3 +103,39 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 def run_timestamp(value) -> F.Column:
     """A run time as a TIMESTAMP literal, read in the session time zone (UTC)."""
     return F.to_timestamp(F.lit(str(value)))
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable on the workers, once per application.
+
+    The package folder is zipped into the shared checkpoint folder and
+    added with ``addPyFile``, as ``--py-files`` would at submit time.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(os.path.abspath(package_dir))
+    target = f"{checkpoint_root(spark)}/py-{name}-{uuid.uuid4().hex[:8]}.zip".replace("file:", "")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the workers (needed by its Python data source)."""
+    import os
+
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
