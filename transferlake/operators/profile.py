@@ -283,10 +283,13 @@ def reconcile_gold_to_silver(silver_grains: dict[str, DataFrame], gold_grains: d
     for grain, fresh in silver_grains.items():
         k = keys[grain]
         written = gold_grains[grain]
-        a = fresh.select(*k, *[F.col(m).alias(f"_s_{m}") for m in metrics[grain]], F.lit(True).alias("_s"))
-        b = written.select(*k, *[F.col(m).alias(f"_g_{m}") for m in metrics[grain]], F.lit(True).alias("_g"))
-        joined = a.join(b, [a[c].eqNullSafe(b[c]) for c in k], "full").select(
-            *[F.coalesce(a[c], b[c]).alias(c) for c in k], "_s", "_g",
+        a = fresh.select(*[F.col(c).alias(f"_sk{i}") for i, c in enumerate(k)],
+                         *[F.col(m).alias(f"_s_{m}") for m in metrics[grain]], F.lit(True).alias("_s"))
+        b = written.select(*[F.col(c).alias(f"_gk{i}") for i, c in enumerate(k)],
+                           *[F.col(m).alias(f"_g_{m}") for m in metrics[grain]], F.lit(True).alias("_g"))
+        cond = [F.col(f"_sk{i}").eqNullSafe(F.col(f"_gk{i}")) for i in range(len(k))]
+        joined = a.join(b, cond, "full").select(
+            *[F.coalesce(F.col(f"_sk{i}"), F.col(f"_gk{i}")).alias(c) for i, c in enumerate(k)], "_s", "_g",
             *[f"_s_{m}" for m in metrics[grain]], *[f"_g_{m}" for m in metrics[grain]])
         grain_key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in k])
         for m in metrics[grain]:
