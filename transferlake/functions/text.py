@@ -34,12 +34,26 @@ WHITESPACE_CHARS = ("\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
-def strip_cell(c: Column) -> Column:
+_WS_SQL = "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE_CHARS)
+_WS_SET_SQL = ", ".join(f"'\\u{ord(ch):04x}'" for ch in WHITESPACE_CHARS)
+
+
+def strip_cell_sql(name: str) -> str:
+    """SQL for :func:`strip_cell` of column ``name``."""
+    c = f"`{name}`"
+    return (f"nullif(CASE WHEN substr({c}, 1, 1) IN ({_WS_SET_SQL}) OR substr({c}, -1, 1) IN ({_WS_SET_SQL}) "
+            f"THEN trim(BOTH '{_WS_SQL}' FROM {c}) ELSE {c} END, '')")
+
+
+def strip_cell(c: Column | str) -> Column:
     """Strip edge Unicode white space; empty text becomes NULL.
 
     Most cells have no edge white space, so the trim only runs when the
-    first or last character is white space.
+    first or last character is white space. A column name builds the
+    expression as one SQL fragment, which is cheaper to plan.
     """
+    if isinstance(c, str):
+        return F.expr(strip_cell_sql(c))
     edges = list(WHITESPACE_CHARS)
     padded = F.substring(c, 1, 1).isin(edges) | F.substring(c, -1, 1).isin(edges)
     stripped = F.when(padded, F.trim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)

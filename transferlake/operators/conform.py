@@ -163,7 +163,7 @@ def name_candidates(sheet_names: DataFrame, postal_names: DataFrame) -> DataFram
     return sheet.unionByName(postal).unionByName(empty).where(F.col("_source_name").isNotNull())
 
 
-def canonical_names(candidates: DataFrame, name_mode: str = "partial") -> DataFrame:
+def canonical_names(candidates: DataFrame, name_mode: str = "partial", bound: int | None = None) -> DataFrame:
     """Canonical name per distinct candidate text (empty text stands for none).
 
     The rule chain runs once per distinct name instead of once per row;
@@ -173,26 +173,29 @@ def canonical_names(candidates: DataFrame, name_mode: str = "partial") -> DataFr
     distinct = candidates.select("_source_name").distinct()
     mapping = distinct.select("_source_name", NAME_MODES[name_mode](F.nullif(F.col("_source_name"), F.lit("")))
                               .alias("bairro_normalized"))
-    return checked_broadcast(mapping)
+    return checked_broadcast(mapping, bound=bound)
 
 
 def enrich_transfers(typed: DataFrame, names: DataFrame, use_table: DataFrame,
                      standard_table: DataFrame, run_time, name_mode: str = "partial",
-                     name_map: DataFrame | None = None) -> DataFrame:
+                     name_map: DataFrame | None = None, bounds: dict | None = None) -> DataFrame:
     """Silver rows from typed rows: postal neighborhood, canonical name, code labels,
     unit price, surrogate key and creation time. One output row per input row.
 
     ``use_table`` and ``standard_table`` are (code, label, category) tables;
     ``name_map`` maps every possible source name to its canonical name and
-    is built from the rows when omitted.
+    is built from the rows when omitted. ``bounds`` may give known row
+    bounds for the 'postal', 'use' and 'standard' sides.
     """
-    lookup = checked_broadcast(names.select(F.col("cep").alias("_postal_key"), "bairro_from_cep"))
+    bounds = bounds or {}
+    lookup = checked_broadcast(names.select(F.col("cep").alias("_postal_key"), "bairro_from_cep"),
+                               bound=bounds.get("postal"))
     uses = checked_broadcast(_one_per_code(use_table).select(
         F.col("code").alias("uso_codigo"), F.col("label").alias("_uso_label"),
-        F.col("category").alias("uso_categoria")))
+        F.col("category").alias("uso_categoria")), bound=bounds.get("use"))
     standards = checked_broadcast(_one_per_code(standard_table).select(
         F.col("code").alias("padrao_codigo"), F.col("label").alias("_padrao_label"),
-        F.col("category").alias("padrao_categoria")))
+        F.col("category").alias("padrao_categoria")), bound=bounds.get("standard"))
     enriched = (typed.withColumn("_postal_key", postal_key(F.col("cep")))
                 .join(lookup, "_postal_key", "left")
                 .join(uses, "uso_codigo", "left")

@@ -54,14 +54,16 @@ def is_blank_row(cols: list[str] | None = None) -> F.Column:
 def clean_cells(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Strip edge white space from each cell and turn empty text into NULL."""
     cols = cols or config.KEPT_FIELDS
-    return df.withColumns({c: strip_cell(F.col(c).cast("string")) for c in cols})
+    typed = df.withColumns({c: F.col(c).cast("string") for c in cols if dict(df.dtypes).get(c) != "string"})
+    return typed.withColumns({c: strip_cell(c) for c in cols})
 
 
-def conform_rows(rows: DataFrame, run_time) -> DataFrame:
+def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None) -> DataFrame:
     """Raw-table shape of sheet rows: blank rows skipped, kept cells cleaned,
     restricted cells dropped, lineage columns added."""
     present = [c for c in config.ALL_CELL_FIELDS if c in rows.columns]
-    kept = spread_for_cpu(rows.where(~is_blank_row(present)))
+    row_key = [c for c in ("drop_file", "sheet_name", "row_num") if c in rows.columns]
+    kept = spread_for_cpu(rows.where(~is_blank_row(present)), row_key or None, source)
     for c in config.KEPT_FIELDS:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast("string"))
@@ -73,18 +75,20 @@ def conform_rows(rows: DataFrame, run_time) -> DataFrame:
     )
 
 
-def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run_time) -> DataFrame:
+def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run_time,
+                         header_rows: int | None = None) -> DataFrame:
     """The raw transaction table after applying every drop in time order.
 
     Only month-named sheets load; each sheet name keeps the rows of the
     latest drop delivering it (files of one drop add together; an
     emptied sheet keeps nothing); all-NULL rows are skipped; kept cells
     are cleaned; the two restricted registry columns never appear.
+    ``header_rows`` (the header table's row count) bounds the deliveries.
     """
-    winners = checked_broadcast(latest_deliveries(sheet_headers))
+    winners = checked_broadcast(latest_deliveries(sheet_headers), bound=header_rows)
     current = (transfer_rows.where(is_loadable_sheet(F.col("sheet_name")))
                .join(winners, ["sheet_name", "dropped_at"], "left_semi"))
-    return conform_rows(current, run_time)
+    return conform_rows(current, run_time, transfer_rows)
 
 
 def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:

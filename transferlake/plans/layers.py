@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake.operators import conform, gold, load, medians
+from transferlake.session import checkpoint_root
 from transferlake.sources.tables import Inputs
 
 # Fixed run and check times used by the report jobs, so results are repeatable.
@@ -26,6 +27,7 @@ class Layers:
     run_time: str = DEFAULT_RUN_TIME
     name_mode: str = "partial"
     median_strategy: str | None = None
+    materialize: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -44,11 +46,12 @@ class Layers:
             return self.median_strategy
         spark = self.inputs.transfer_rows.sparkSession
         limit = int(spark.conf.get(medians.MAX_GROUP_CONF, str(medians.DEFAULT_MAX_GROUP_ROWS)))
-        return "hash" if self.inputs.transfer_rows.count() <= limit else None
+        return "hash" if self.inputs.rows("transfer_rows") <= limit else None
 
     @cached_property
     def raw(self) -> DataFrame:
-        return load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time)
+        return load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time,
+                                         self.inputs.rows("sheet_headers"))
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -69,12 +72,16 @@ class Layers:
     @cached_property
     def name_map(self) -> DataFrame:
         sheet_names = load.clean_cells(self.inputs.transfer_rows.select("bairro"), ["bairro"])
-        return conform.canonical_names(conform.name_candidates(sheet_names, self.postal_names), self.name_mode)
+        bound = self.inputs.rows("transfer_rows") + self.inputs.rows("postal_codes") + 1
+        return conform.canonical_names(conform.name_candidates(sheet_names, self.postal_names), self.name_mode, bound)
 
     @cached_property
     def silver(self) -> DataFrame:
         return conform.enrich_transfers(self.typed, self.postal_names, self.use_table, self.standard_table,
-                                        self.run_time, self.name_mode, self.name_map)
+                                        self.run_time, self.name_mode, self.name_map,
+                                        {"postal": self.inputs.rows("postal_codes"),
+                                         "use": self.inputs.rows("use_codes"),
+                                         "standard": self.inputs.rows("standard_codes")})
 
     @cached_property
     def use_table(self) -> DataFrame:
@@ -84,14 +91,26 @@ class Layers:
     def standard_table(self) -> DataFrame:
         return conform.code_table(self.inputs.standard_codes, "standard")
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        # Reports that read a layer many times cut its lineage once, in the
+        # shared checkpoint folder, instead of recomputing it per branch.
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    @cached_property
+    def silver_kept(self) -> DataFrame:
+        return self._kept(self.silver)
+
     @cached_property
     def monthly(self) -> DataFrame:
-        return gold.build_monthly_summary(self.silver, self.run_time, self.strategy)
+        return self._kept(gold.build_monthly_summary(self.silver_kept, self.run_time, self.strategy))
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return gold.build_neighborhood_ranking(self.silver, self.run_time, self.strategy)
+        return self._kept(gold.build_neighborhood_ranking(self.silver_kept, self.run_time, self.strategy))
 
     @cached_property
     def unit_price(self) -> DataFrame:
-        return gold.build_unit_price_summary(self.silver, self.run_time, self.strategy)
+        return self._kept(gold.build_unit_price_summary(self.silver_kept, self.run_time, self.strategy))

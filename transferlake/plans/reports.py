@@ -121,7 +121,7 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selectable months, neighborhoods and uses."""
-    lay = layers(spark, tables_dir)
+    lay = layers(spark, tables_dir, materialize=True)
     return explore.dimension_members(lay.monthly, lay.ranking, lay.unit_price)
 
 
@@ -168,7 +168,7 @@ def check_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def check_gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold checks over the three tables."""
-    lay = layers(spark, tables_dir)
+    lay = layers(spark, tables_dir, materialize=True)
     return quality.check_gold_tables(lay.monthly, lay.ranking, lay.unit_price)
 
 
@@ -188,7 +188,7 @@ def all_check_results(lay: Layers, now: str = DEFAULT_CHECK_TIME) -> DataFrame:
     return quality.union_all([
         quality.privacy_results(quality.privacy_guard(lay.raw)),
         quality.check_raw_transfers(lay.raw, now),
-        quality.check_silver_transactions(lay.silver, use, std),
+        quality.check_silver_transactions(lay.silver_kept, use, std),
         quality.check_gold_tables(lay.monthly, lay.ranking, lay.unit_price),
         quality.check_code_tables(use, std),
     ])
@@ -196,7 +196,7 @@ def all_check_results(lay: Layers, now: str = DEFAULT_CHECK_TIME) -> DataFrame:
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate verdict over all checks of the load."""
-    return quality.quality_gate(all_check_results(layers(spark, tables_dir)))
+    return quality.quality_gate(all_check_results(layers(spark, tables_dir, materialize=True)))
 
 
 def repeated_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,13 +217,13 @@ def unmatched_code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_month_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows whose month is missing from the monthly table."""
-    lay = layers(spark, tables_dir)
+    lay = layers(spark, tables_dir, materialize=True)
     return profile.gold_month_orphans(lay.monthly, lay.ranking, lay.unit_price)
 
 
 def check_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighborhood and priced counts against the city count per month."""
-    lay = layers(spark, tables_dir)
+    lay = layers(spark, tables_dir, materialize=True)
     return profile.check_count_rollup(lay.monthly, lay.ranking, lay.unit_price)
 
 
@@ -254,8 +254,8 @@ def name_split_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows through the layers and the origin of neighborhood names."""
-    lay = layers(spark, tables_dir)
-    return profile.layer_funnel(lay.raw, lay.silver, lay.monthly, lay.ranking, lay.unit_price)
+    lay = layers(spark, tables_dir, materialize=True)
+    return profile.layer_funnel(lay.raw, lay.silver_kept, lay.monthly, lay.ranking, lay.unit_price)
 
 
 def postal_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,8 +281,8 @@ def check_code_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_fault_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The known faults of the load."""
-    lay = layers(spark, tables_dir)
-    return profile.known_fault_profile(lay.silver, lay.inputs.sheet_headers, lay.ranking, _code_tables(lay)[0])
+    lay = layers(spark, tables_dir, materialize=True)
+    return profile.known_fault_profile(lay.silver_kept, lay.inputs.sheet_headers, lay.ranking, _code_tables(lay)[0])
 
 
 def dedupe_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,5 +320,5 @@ def last_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_gold_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold recomputed from Silver against the Gold tables of the same load."""
-    lay = layers(spark, tables_dir)
-    return profile.reconcile_layers(lay.silver, lay.monthly, lay.ranking, lay.unit_price)
+    lay = layers(spark, tables_dir, materialize=True)
+    return profile.reconcile_layers(lay.silver_kept, lay.monthly, lay.ranking, lay.unit_price)

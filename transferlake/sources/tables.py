@@ -27,3 +27,10 @@ class Inputs:
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
         return cls(*(read_table(spark, tables_dir, n) for n in TABLE_NAMES))
+
+    def rows(self, name: str) -> int:
+        """Row count of one delivered table (from file metadata), remembered per instance."""
+        cache = self.__dict__.setdefault("_rows", {})
+        if name not in cache:
+            cache[name] = getattr(self, name).count()
+        return cache[name]
