@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs.
+"""DuckDB statements of what the report jobs return.
 
 Each constant states, independently of the Spark code, what one job
 returns, over the delivered tables registered as views under their own
