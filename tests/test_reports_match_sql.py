@@ -34,6 +34,29 @@ CASES = [
     ("latest_use_slice", report_sql.LATEST_USE_SLICE_SQL),
     ("rank_by_unit_price_level", report_sql.RANK_BY_LEVEL_SQL),
     ("flag_unreliable_changes", report_sql.FLAG_UNRELIABLE_SQL),
+    ("check_raw_transfers", report_sql.CHECK_RAW_SQL),
+    ("check_silver_transactions", report_sql.CHECK_SILVER_SQL),
+    ("check_gold_tables", report_sql.CHECK_GOLD_SQL),
+    ("check_code_tables", report_sql.CHECK_CODE_TABLES_SQL),
+    ("privacy_guard", report_sql.PRIVACY_GUARD_SQL),
+    ("quality_gate", report_sql.QUALITY_GATE_SQL),
+    ("last_loaded", report_sql.LAST_LOADED_SQL),
+    ("duplicate_transfer_groups", report_sql.DUPLICATE_GROUPS_SQL),
+    ("repeated_transaction_ids", report_sql.REPEATED_IDS_SQL),
+    ("unmatched_code_rows", report_sql.UNMATCHED_CODES_SQL),
+    ("gold_month_orphans", report_sql.GOLD_MONTH_ORPHANS_SQL),
+    ("check_count_rollup", report_sql.COUNT_ROLLUP_SQL),
+    ("check_sheet_row_floor", report_sql.SHEET_ROW_FLOOR_SQL),
+    ("null_profile", report_sql.NULL_PROFILE_SQL),
+    ("property_key_profile", report_sql.PROPERTY_KEY_PROFILE_SQL),
+    ("sheet_month_spread", report_sql.SHEET_MONTH_SPREAD_SQL),
+    ("layer_funnel", report_sql.LAYER_FUNNEL_SQL),
+    ("postal_name_conflicts", report_sql.POSTAL_CONFLICTS_SQL),
+    ("sheet_inventory", report_sql.SHEET_INVENTORY_SQL),
+    ("sheet_schema_drift", report_sql.SCHEMA_DRIFT_SQL),
+    ("check_code_values", report_sql.CODE_VALUES_SQL),
+    ("known_fault_profile", report_sql.KNOWN_FAULTS_SQL),
+    ("load_audit", report_sql.LOAD_AUDIT_SQL),
 ]
 
 

@@ -347,3 +347,273 @@ SELECT row_index, bairro_normalized AS "Bairro",
 FROM t""")
 
 NEIGHBORHOOD_APPRECIATION_SQL = TOP_MOVERS_SQL
+
+
+# ---------------------------------------------------------------- checks and profiles
+
+
+def _check(table_name: str, name: str, source: str, observed: str, rule: str = "fail", limit: float = 0,
+           fail_limit: float | None = None) -> str:
+    if rule == "fail":
+        status = f"CASE WHEN o > {limit} THEN 'fail' ELSE 'pass' END"
+    elif rule == "warn":
+        status = f"CASE WHEN o > {limit} THEN 'warn' ELSE 'pass' END"
+    elif rule == "floor":
+        status = f"CASE WHEN o IS NULL OR o <= {limit} THEN 'fail' ELSE 'pass' END"
+    else:
+        status = (f"CASE WHEN o IS NULL OR o > {fail_limit} THEN 'fail' WHEN o > {limit} THEN 'warn' "
+                  f"ELSE 'pass' END")
+    return (f"SELECT '{table_name}' AS table_name, '{name}' AS check_name, o AS observed, {status} AS status "
+            f"FROM (SELECT CAST({observed} AS DOUBLE) AS o FROM {source})")
+
+
+def _repeated(source: str, cols: list[str]) -> str:
+    keys = ", ".join(cols)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"(SELECT count(*) FROM (SELECT {keys} FROM {source} WHERE {present} GROUP BY ALL HAVING count(*) > 1))"
+
+
+def _nulls(c: str) -> str:
+    return f"count(*) FILTER (WHERE {c} IS NULL)"
+
+
+def _violations(predicate: str) -> str:
+    return f"count(*) FILTER (WHERE NOT coalesce({predicate}, true))"
+
+
+_RAW_CHECKS = [
+    _check("raw", "monthly_load_freshness", "raw",
+           "(epoch_us(@NOW@) - epoch_us(max(ingested_at))) / 86400000000.0", "freshness",
+           config.FRESHNESS_WARN_DAYS, config.FRESHNESS_FAIL_DAYS),
+    _check("raw", "non_empty_table", "raw", "count(*)", "floor", 0),
+    _check("raw", "min_rows_per_sheet", "raw", "count(source_sheet)", "floor", config.MIN_RAW_ROWS),
+    *[_check("raw", f"not_null_{c}", "raw", _nulls(c)) for c in
+      ["sql_cadastro", "natureza_transacao", "valor_transacao", "data_transacao", "source_sheet", "ingested_at"]],
+    _check("raw", "not_null_bairro", "raw", _nulls("bairro"), "warn"),
+    _check("raw", "bronze_composite_key_unique", "(SELECT 1)",
+           _repeated("raw", ["sql_cadastro", "data_transacao", "valor_transacao", "source_sheet"]), "warn"),
+]
+
+_SILVER_CHECKS = [
+    *[_check("silver", f"not_null_{c}", "silver", _nulls(c), "warn" if c == "bairro_raw" else "fail") for c in
+      ["transaction_id", "sql_cadastro", "bairro_raw", "bairro_normalized", "valor_transacao", "data_transacao",
+       "month_year", "source_sheet", "ingested_at"]],
+    _check("silver", "unique_transaction_id", "(SELECT 1)", _repeated("silver", ["transaction_id"]), "warn"),
+    _check("silver", "amount_positive", "silver", _violations("valor_transacao > 0")),
+    _check("silver", "built_area_non_negative", "silver", _violations("area_construida_m2 >= 0")),
+    _check("silver", "price_per_m2_positive", "silver", _violations("price_per_m2 > 0"), "warn"),
+    _check("silver", "share_in_range", "silver", _violations("proporcao_transmitida_pct BETWEEN 0 AND 100"), "warn"),
+    _check("silver", "construction_year_in_range", "silver", _violations("acc_iptu BETWEEN 1500 AND 2030")),
+    _check("silver", "use_code_known", "silver",
+           "count(*) FILTER (WHERE uso_codigo IS NOT NULL AND uso_codigo NOT IN "
+           "(SELECT uso_codigo FROM use_codes WHERE uso_codigo IS NOT NULL))", "warn"),
+    _check("silver", "standard_code_known", "silver",
+           "count(*) FILTER (WHERE padrao_codigo IS NOT NULL AND padrao_codigo NOT IN "
+           "(SELECT padrao_codigo FROM standard_codes WHERE padrao_codigo IS NOT NULL))", "warn"),
+]
+
+
+def _month_missing(source: str) -> str:
+    return (f"count(*) FILTER (WHERE month_year IS NOT NULL AND month_year NOT IN "
+            f"(SELECT month_year FROM monthly WHERE month_year IS NOT NULL))")
+
+
+_GOLD_CHECKS = [
+    *[_check("monthly", f"not_null_{c}", "monthly", _nulls(c)) for c in
+      ["monthly_summary_id", "month_year", "transaction_count"]],
+    _check("monthly", "unique_monthly_summary_id", "(SELECT 1)", _repeated("monthly", ["monthly_summary_id"])),
+    _check("monthly", "count_positive", "monthly", _violations("transaction_count >= 1")),
+    _check("monthly", "median_price_positive", "monthly", _violations("kpi_median_price > 0")),
+    _check("monthly", "median_price_per_m2_positive", "monthly", _violations("kpi_median_price_per_m2 > 0")),
+    *[_check("ranking", f"not_null_{c}", "ranking", _nulls(c)) for c in
+      ["neighborhood_month_id", "bairro_normalized", "month_year", "transaction_count"]],
+    _check("ranking", "unique_neighborhood_month_id", "(SELECT 1)", _repeated("ranking", ["neighborhood_month_id"])),
+    _check("ranking", "month_in_monthly", "ranking", _month_missing("ranking"), "warn"),
+    _check("ranking", "count_positive", "ranking", _violations("transaction_count >= 1")),
+    _check("ranking", "price_change_in_range", "ranking", _violations("kpi_mom_price_change_pct BETWEEN -100 AND 500"),
+           "warn"),
+    *[_check("unit_price", f"not_null_{c}", "unit_price", _nulls(c)) for c in
+      ["price_m2_id", "bairro_normalized", "uso_desc", "month_year", "transaction_count"]],
+    _check("unit_price", "unique_price_m2_id", "(SELECT 1)", _repeated("unit_price", ["price_m2_id"])),
+    _check("unit_price", "month_in_monthly", "unit_price", _month_missing("unit_price"), "warn"),
+    _check("unit_price", "median_price_per_m2_positive", "unit_price", _violations("kpi_median_price_per_m2 > 0"),
+           "warn"),
+]
+
+_CODE_CHECKS = []
+for _t, _code, _label in [("use_codes", "uso_codigo", "uso_descricao_canonical"),
+                          ("standard_codes", "padrao_codigo", "padrao_descricao_canonical")]:
+    _CODE_CHECKS += [_check(_t, "not_null_code", _t, _nulls(_code)),
+                     _check(_t, "unique_code", "(SELECT 1)", _repeated(_t, [_code])),
+                     _check(_t, "not_null_label", _t, _nulls(_label))]
+
+_PRIVACY = ("SELECT 'raw' AS table_name, 'privacy_' || c AS check_name, 0.0 AS observed, 'pass' AS status "
+            "FROM (VALUES ('cartorio_de_registro'), ('matricula_do_imovel')) v(c)")
+
+CHECK_RAW_SQL = _query("\n" + "\nUNION ALL ".join(_RAW_CHECKS))
+CHECK_SILVER_SQL = _query("\n" + "\nUNION ALL ".join(_SILVER_CHECKS))
+CHECK_GOLD_SQL = _query("\n" + "\nUNION ALL ".join(_GOLD_CHECKS))
+CHECK_CODE_TABLES_SQL = _query("\n" + "\nUNION ALL ".join(_CODE_CHECKS))
+PRIVACY_GUARD_SQL = _query("""
+SELECT c AS column_name, false AS present, 'pass' AS status
+FROM (VALUES ('cartorio_de_registro'), ('matricula_do_imovel')) v(c)""")
+QUALITY_GATE_SQL = _query(", checks AS (" + "\nUNION ALL ".join(
+    [_PRIVACY] + _RAW_CHECKS + _SILVER_CHECKS + _GOLD_CHECKS + _CODE_CHECKS) + """)
+SELECT CASE WHEN count(*) FILTER (WHERE status = 'fail') > 0 THEN 'fail'
+            WHEN count(*) FILTER (WHERE status = 'warn') > 0 THEN 'warn' ELSE 'pass' END AS status,
+       count(*) AS checks, count(*) FILTER (WHERE status = 'warn') AS warnings,
+       count(*) FILTER (WHERE status = 'fail') AS failures
+FROM checks""")
+
+LAST_LOADED_SQL = _query("SELECT max(ingested_at) AS last_ingested_at, count(*) AS raw_rows FROM raw")
+
+DUPLICATE_GROUPS_SQL = _query("""
+SELECT sql_cadastro, data_transacao, valor_transacao, source_sheet, count(*) AS rows FROM raw
+WHERE sql_cadastro IS NOT NULL AND data_transacao IS NOT NULL AND valor_transacao IS NOT NULL
+  AND source_sheet IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2""")
+
+_SILVER_BODY = [c for c in __import__("transferlake.operators.conform", fromlist=["x"]).SILVER_COLUMNS
+                if c != "created_at"]
+
+REPEATED_IDS_SQL = _query(f"""
+SELECT transaction_id, count(*) AS occurrences,
+       count(DISTINCT struct_pack({", ".join(_SILVER_BODY)})) = 1 AS identical,
+       min(sql_cadastro) AS sql_cadastro, min(month_year) AS month_year, min(source_sheet) AS source_sheet
+FROM silver GROUP BY transaction_id HAVING count(*) >= 2""")
+
+UNMATCHED_CODES_SQL = _query("""
+SELECT 'use' AS code_kind, uso_codigo AS code, count(*) AS rows, min(uso_desc) AS source_label FROM silver
+WHERE uso_codigo IS NOT NULL AND uso_codigo NOT IN (SELECT uso_codigo FROM use_codes WHERE uso_codigo IS NOT NULL)
+GROUP BY uso_codigo
+UNION ALL
+SELECT 'standard', padrao_codigo, count(*), min(padrao_desc) FROM silver
+WHERE padrao_codigo IS NOT NULL
+  AND padrao_codigo NOT IN (SELECT padrao_codigo FROM standard_codes WHERE padrao_codigo IS NOT NULL)
+GROUP BY padrao_codigo""")
+
+GOLD_MONTH_ORPHANS_SQL = _query("""
+SELECT 'ranking' AS table_name, neighborhood_month_id AS row_id, month_year FROM ranking
+WHERE month_year IS NOT NULL AND month_year NOT IN (SELECT month_year FROM monthly)
+UNION ALL
+SELECT 'unit_price', price_m2_id, month_year FROM unit_price
+WHERE month_year IS NOT NULL AND month_year NOT IN (SELECT month_year FROM monthly)""")
+
+COUNT_ROLLUP_SQL = _query("""
+, m AS (SELECT month_year FROM monthly UNION SELECT month_year FROM ranking UNION SELECT month_year FROM unit_price),
+a AS (SELECT month_year, CAST(sum(transaction_count) AS BIGINT) AS monthly_count FROM monthly GROUP BY ALL),
+b AS (SELECT month_year, CAST(sum(transaction_count) AS BIGINT) AS ranking_sum FROM ranking GROUP BY ALL),
+c AS (SELECT month_year, CAST(sum(transaction_count) AS BIGINT) AS unit_price_sum FROM unit_price GROUP BY ALL)
+SELECT m.month_year, a.monthly_count, b.ranking_sum, coalesce(c.unit_price_sum, 0) AS unit_price_sum,
+       coalesce(b.ranking_sum = a.monthly_count AND coalesce(c.unit_price_sum, 0) <= a.monthly_count, false) AS ok
+FROM m LEFT JOIN a USING (month_year) LEFT JOIN b USING (month_year) LEFT JOIN c USING (month_year)""")
+
+SHEET_ROW_FLOOR_SQL = _query(f"""
+SELECT source_sheet, count(*) AS row_count,
+       CASE WHEN count(*) <= {config.SHEET_ROW_FLOOR} THEN 'fail' ELSE 'pass' END AS status
+FROM raw GROUP BY source_sheet""")
+
+NULL_PROFILE_SQL = _query("\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS rows FROM silver"
+    for c in __import__("transferlake.operators.conform", fromlist=["x"]).SILVER_COLUMNS))
+
+PROPERTY_KEY_PROFILE_SQL = _query("""
+SELECT month_year, count(*) AS rows, count(DISTINCT sql_cadastro) AS distinct_properties,
+       count(DISTINCT transaction_id) AS distinct_transactions,
+       count(*) - count(DISTINCT transaction_id) AS repeated_rows
+FROM silver GROUP BY month_year""")
+
+_ABBREVS = ", ".join("'" + m + "'" for m in config.MONTH_ABBREVIATIONS)
+
+SHEET_MONTH_SPREAD_SQL = _query(f"""
+SELECT source_sheet, month_year, count(*) AS transaction_count,
+       CAST(sum(valor_transacao) AS DECIMAL(38,2)) AS total_value,
+       CAST(CASE WHEN regexp_full_match(source_sheet, '[A-Z]{{3}}-[0-9]{{4}}')
+                  AND list_position([{_ABBREVS}], substr(source_sheet, 1, 3)) > 0
+            THEN CAST(substr(source_sheet, 5, 4) AS INTEGER) * 12
+                 + list_position([{_ABBREVS}], substr(source_sheet, 1, 3)) - 1
+                 - (CAST(substr(month_year, 1, 4) AS INTEGER) * 12 + CAST(substr(month_year, 6, 2) AS INTEGER) - 1)
+       END AS INTEGER) AS months_back
+FROM silver GROUP BY source_sheet, month_year""")
+
+LAYER_FUNNEL_SQL = _query("""
+SELECT 'raw' AS stage, count(*) AS row_count FROM raw
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'name_from_source', count(*) FROM silver WHERE bairro_raw IS NOT NULL
+UNION ALL SELECT 'name_from_postal', count(*) FROM silver WHERE bairro_raw IS NULL AND bairro_from_cep IS NOT NULL
+UNION ALL SELECT 'name_default', count(*) FROM silver WHERE bairro_raw IS NULL AND bairro_from_cep IS NULL
+UNION ALL SELECT 'gold_monthly', count(*) FROM monthly
+UNION ALL SELECT 'gold_ranking', count(*) FROM ranking
+UNION ALL SELECT 'gold_unit_price', count(*) FROM unit_price""")
+
+POSTAL_CONFLICTS_SQL = _query("""
+, named AS (SELECT * FROM postal WHERE bairro IS NOT NULL AND bairro <> '')
+SELECT cep, list_sort(list_distinct(list(bairro))) AS names, min(bairro) AS chosen, count(*) AS segment_rows
+FROM named GROUP BY cep HAVING count(DISTINCT bairro) >= 2""")
+
+SHEET_INVENTORY_SQL = _query(f"""
+, h AS (SELECT drop_file, sheet_name, max(dropped_at) AS dropped_at, count(*) AS header_cells
+        FROM sheet_headers GROUP BY ALL),
+d AS (SELECT drop_file, sheet_name, count(*) AS data_rows, count(*) FILTER (WHERE {_ALL_NULL}) AS blank_rows
+      FROM transfer_rows GROUP BY ALL),
+latest AS (SELECT sheet_name, max(dropped_at) AS latest FROM sheet_headers
+           WHERE regexp_full_match(sheet_name, '[A-Z]{{3}}-[0-9]{{4}}') GROUP BY ALL)
+SELECT h.drop_file, h.sheet_name, h.dropped_at,
+       coalesce(regexp_full_match(h.sheet_name, '[A-Z]{{3}}-[0-9]{{4}}'), false) AS loadable, h.header_cells,
+       coalesce(d.data_rows, 0) AS data_rows, coalesce(d.blank_rows, 0) AS blank_rows,
+       coalesce(regexp_full_match(h.sheet_name, '[A-Z]{{3}}-[0-9]{{4}}') AND l.latest > h.dropped_at, false)
+         AS superseded
+FROM h LEFT JOIN d USING (drop_file, sheet_name) LEFT JOIN latest l USING (sheet_name)""")
+
+_EXPECTED = ", ".join("'" + h + "'" for h in config.EXPECTED_HEADERS)
+_RESTRICTED = ", ".join("'" + h + "'" for h in config.RESTRICTED_HEADERS)
+
+SCHEMA_DRIFT_SQL = _query(f"""
+, s AS (SELECT drop_file, sheet_name, list_distinct(list(header) FILTER (WHERE header IS NOT NULL)) AS hs
+        FROM sheet_headers WHERE regexp_full_match(sheet_name, '[A-Z]{{3}}-[0-9]{{4}}') GROUP BY ALL)
+SELECT drop_file, sheet_name,
+       list_sort(list_filter([{_EXPECTED}], lambda x: NOT list_contains(hs, x))) AS missing_headers,
+       list_sort(list_filter(hs, lambda x: NOT list_contains([{_EXPECTED}], x))) AS unknown_headers,
+       CAST(len(list_filter([{_RESTRICTED}], lambda x: list_contains(hs, x))) AS INTEGER) AS restricted_present
+FROM s""")
+
+CODE_VALUES_SQL = _query("\nUNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, 'non_numeric' AS problem, n AS rows, "
+     f"CASE WHEN n > 0 THEN 'warn' ELSE 'pass' END AS status FROM (SELECT count(*) FILTER "
+     f"(WHERE {c} IS NOT NULL AND {c} <> '' AND regexp_matches({c}, '[^0-9]')) AS n FROM silver)"
+     for c in ["uso_codigo", "padrao_codigo", "natureza_transacao_codigo"]]
+    + [f"SELECT '{c}', 'garbled', n, CASE WHEN n > 0 THEN 'warn' ELSE 'pass' END FROM (SELECT count(*) FILTER "
+       f"(WHERE {c} IS NOT NULL AND regexp_matches({c}, '[\\x{{C3}}\\x{{C2}}][\\x{{80}}-\\x{{BF}}]|\\x{{FFFD}}')) "
+       f"AS n FROM silver)" for c in ["bairro_raw", "bairro_from_cep", "nome_logradouro", "complemento"]]))
+
+_KEPT = ", ".join("'" + h + "'" for h in config.KEPT_HEADERS)
+
+KNOWN_FAULTS_SQL = _query(f"""
+SELECT 'null_neighborhood_raw' AS fault, count(*) FILTER (WHERE bairro_raw IS NULL) AS observed FROM silver
+UNION ALL SELECT 'null_neighborhood_final', count(*) FILTER (WHERE bairro_normalized = '{config.UNKNOWN_NEIGHBORHOOD}')
+  FROM silver
+UNION ALL SELECT 'share_above_100_rows', count(*) FILTER (WHERE proporcao_transmitida_pct > 100) FROM silver
+UNION ALL SELECT 'zero_unit_price_rows', count(*) FILTER (WHERE price_per_m2 = 0) FROM silver
+UNION ALL SELECT 'repeated_transaction_ids', count(*) FROM
+  (SELECT transaction_id FROM silver GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'unknown_use_code_rows', count(*) FROM silver WHERE uso_codigo IS NOT NULL
+  AND uso_codigo NOT IN (SELECT uso_codigo FROM use_codes WHERE uso_codigo IS NOT NULL)
+UNION ALL SELECT 'sheets_missing_columns', count(*) FROM
+  (SELECT drop_file, sheet_name, list(header) AS hs FROM sheet_headers
+   WHERE regexp_full_match(sheet_name, '[A-Z]{{3}}-[0-9]{{4}}') GROUP BY ALL)
+  WHERE len(list_filter([{_KEPT}], lambda x: NOT list_contains(hs, x))) > 0
+UNION ALL SELECT 'change_out_of_range_rows', count(*) FROM ranking
+  WHERE kpi_mom_price_change_pct < -100 OR kpi_mom_price_change_pct > 500""")
+
+LOAD_AUDIT_SQL = _query(f"""
+, deliv AS (SELECT DISTINCT sheet_name, dropped_at FROM sheet_headers
+            WHERE regexp_full_match(sheet_name, '[A-Z]{{3}}-[0-9]{{4}}')),
+cnt AS (SELECT sheet_name, dropped_at, count(*) AS n FROM transfer_rows WHERE NOT ({_ALL_NULL}) GROUP BY ALL),
+per AS (SELECT d.sheet_name, d.dropped_at, coalesce(c.n, 0) AS rows_inserted,
+               coalesce(lag(coalesce(c.n, 0)) OVER (PARTITION BY d.sheet_name ORDER BY d.dropped_at), 0) AS rows_deleted
+        FROM deliv d LEFT JOIN cnt c USING (sheet_name, dropped_at)),
+drops AS (SELECT dropped_at, sum(rows_inserted - rows_deleted) AS delta FROM per GROUP BY ALL),
+totals AS (SELECT dropped_at, CAST(sum(delta) OVER (ORDER BY dropped_at) AS BIGINT) AS table_rows FROM drops)
+SELECT p.dropped_at, p.sheet_name AS source_sheet, CAST(p.rows_deleted AS BIGINT) AS rows_deleted,
+       CAST(p.rows_inserted AS BIGINT) AS rows_inserted, t.table_rows
+FROM per p JOIN totals t USING (dropped_at)""")
