@@ -58,12 +58,19 @@ def clean_cells(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return typed.withColumns({c: strip_cell(c) for c in cols})
 
 
-def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None) -> DataFrame:
+def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None, skip_blank: bool = True) -> DataFrame:
     """Raw-table shape of sheet rows: blank rows skipped, kept cells cleaned,
-    restricted cells dropped, lineage columns added."""
+    restricted cells dropped, lineage columns added.
+
+    ``skip_blank=False`` leaves the all-NULL test to the caller; it is for
+    consumers that drop such rows anyway (typing needs an amount), so the
+    scan can prune the columns they do not read.
+    """
     present = [c for c in config.ALL_CELL_FIELDS if c in rows.columns]
     row_key = [c for c in ("drop_file", "sheet_name", "row_num") if c in rows.columns]
-    kept = spread_for_cpu(rows.where(~is_blank_row(present)), row_key or None, source)
+    if skip_blank:
+        rows = rows.where(~is_blank_row(present))
+    kept = spread_for_cpu(rows, row_key or None, source)
     for c in config.KEPT_FIELDS:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast("string"))
@@ -76,7 +83,7 @@ def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None) ->
 
 
 def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run_time,
-                         header_rows: int | None = None) -> DataFrame:
+                         header_rows: int | None = None, skip_blank: bool = True) -> DataFrame:
     """The raw transaction table after applying every drop in time order.
 
     Only month-named sheets load; each sheet name keeps the rows of the
@@ -88,7 +95,7 @@ def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run
     winners = checked_broadcast(latest_deliveries(sheet_headers), bound=header_rows)
     current = (transfer_rows.where(is_loadable_sheet(F.col("sheet_name")))
                .join(winners, ["sheet_name", "dropped_at"], "left_semi"))
-    return conform_rows(current, run_time, transfer_rows)
+    return conform_rows(current, run_time, transfer_rows, skip_blank)
 
 
 def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:

@@ -55,7 +55,12 @@ class Layers:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return conform.type_transfers(self.raw)
+        # A typed row has an amount, so it is never a blank row: typing reads
+        # the loaded rows without the all-cells test and the scan keeps only
+        # the columns a query needs.
+        rows = load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time,
+                                         self.inputs.rows("sheet_headers"), skip_blank=False)
+        return conform.type_transfers(rows)
 
     @cached_property
     def postal_lookup(self) -> DataFrame:
