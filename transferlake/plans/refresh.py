@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from transferlake.operators import conform, gold, quality
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, DEFAULT_RUN_TIME, Layers
-from transferlake.session import checkpoint_root
+from transferlake.session import apply_settings, checkpoint_root
 from transferlake.sources.tables import Inputs
 from transferlake.sources.warehouse import Warehouse, new_run_id
 
@@ -34,6 +34,7 @@ def _gate(results: list[DataFrame]) -> dict:
 def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time: str = DEFAULT_RUN_TIME,
             now: str = DEFAULT_CHECK_TIME, name_mode: str = "partial") -> dict:
     """Run the whole refresh and return the gate verdict; raise QualityGateFailed on 'fail'."""
+    apply_settings(spark)
     lay = Layers(inputs, run_time=run_time, name_mode=name_mode)
     run_id = new_run_id(run_time)
     raw = warehouse.write(run_id, "raw", lay.raw, ["source_sheet"])

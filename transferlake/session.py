@@ -45,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "transferlake",
 def apply_settings(spark: SparkSession) -> None:
     """Apply the SQL settings the jobs rely on to an existing session."""
     for k, v in SESSION_SETTINGS.items():
-        if k.startswith("spark.sql."):
+        if k.startswith("spark.sql.") and spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transferlake.session import apply_settings
+
 TABLE_NAMES = ["transfer_rows", "sheet_headers", "postal_codes", "use_codes", "standard_codes"]
 
 
@@ -26,6 +28,8 @@ class Inputs:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
+        """Read the five tables; the session gets the SQL settings the jobs rely on (UTC, ANSI, text partitions)."""
+        apply_settings(spark)
         return cls(*(read_table(spark, tables_dir, n) for n in TABLE_NAMES))
 
     def rows(self, name: str) -> int:
