@@ -198,3 +198,18 @@ def test_distributed_gold_equals_hash(spark, small_dir):
     a = gold.build_neighborhood_ranking(lay.silver, "2026-05-10 00:00:00", "hash")
     b = gold.build_neighborhood_ranking(lay.silver, "2026-05-10 00:00:00", "distributed")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_report_file_and_use_mix(spark, small_dir, scratch):
+    import glob
+
+    lay = Layers.from_dir(spark, small_dir)
+    report = explore.report_ranking_export(explore.ranking_table(lay.ranking))
+    folder = explore.write_report(report, f"{scratch}/report")
+    parts = glob.glob(f"{folder}/part-*.csv")
+    assert len(parts) == 1
+    lines = open(parts[0], encoding="utf-8").read().splitlines()
+    assert lines[0].startswith("row_index;Bairro;Mes") and len(lines) == report.count() + 1
+    mix = explore.neighborhood_use_mix(lay.unit_price)
+    sums = mix.groupBy("bairro_normalized", "month_year").agg(F.sum("use_share").alias("s"))
+    assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0

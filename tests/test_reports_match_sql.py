@@ -57,6 +57,7 @@ CASES = [
     ("check_code_values", report_sql.CODE_VALUES_SQL),
     ("known_fault_profile", report_sql.KNOWN_FAULTS_SQL),
     ("load_audit", report_sql.LOAD_AUDIT_SQL),
+    ("neighborhood_use_mix", report_sql.NEIGHBORHOOD_USE_MIX_SQL),
 ]
 
 

@@ -235,3 +235,8 @@ def normalize_neighborhood_names(silver: DataFrame, name_mode: str = "partial")
     counted = silver.groupBy(source.alias("source_name")).agg(F.count("*").alias("rows"))
     return counted.select("source_name", NAME_MODES[name_mode](F.col("source_name")).alias("bairro_normalized"),
                           "rows")
+
+
+def postal_load_report(lookup: DataFrame) -> DataFrame:
+    """Rows loaded and distinct postal codes of the cleaned lookup."""
+    return lookup.agg(F.count("*").alias("rows_loaded"), F.count_distinct("cep").alias("distinct_codes"))

@@ -10,10 +10,12 @@ raises and leaves the run unpublished, anything else commits it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlake.operators import conform, gold, quality
+from transferlake.operators import conform, gold, profile, quality
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, DEFAULT_RUN_TIME, Layers
 from transferlake.session import apply_settings, checkpoint_root
 from transferlake.sources.tables import Inputs
@@ -21,6 +23,8 @@ from transferlake.sources.warehouse import Warehouse, new_run_id
 
 GATE_SCHEMA = "status string, checks bigint, warnings bigint, failures bigint"
 
+log = logging.getLogger(__name__)
+
 
 def warehouse_for(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse at ``root``, or under the session's shared checkpoint folder."""
@@ -31,14 +35,30 @@ def _gate(results: list[DataFrame]) -> dict:
     return quality.quality_gate(quality.union_all(results)).first().asDict()
 
 
+def warn_missing_headers(sheet_headers: DataFrame) -> list:
+    """Log a warning for every delivered month sheet lacking expected headers; returns those rows.
+
+    The header table is small (one row per header cell), so its drift rows
+    are collected for the log.
+    """
+    drift = profile.sheet_schema_drift(sheet_headers).where(F.size("missing_headers") > 0).collect()
+    for row in drift:
+        log.warning("sheet %s in %s lacks headers %s; those fields load as NULL",
+                    row.sheet_name, row.drop_file, ", ".join(row.missing_headers))
+    return drift
+
+
 def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time: str = DEFAULT_RUN_TIME,
             now: str = DEFAULT_CHECK_TIME, name_mode: str = "partial") -> dict:
     """Run the whole refresh and return the gate verdict; raise QualityGateFailed on 'fail'."""
     apply_settings(spark)
     lay = Layers(inputs, run_time=run_time, name_mode=name_mode)
     run_id = new_run_id(run_time)
+    warn_missing_headers(inputs.sheet_headers)
     raw = warehouse.write(run_id, "raw", lay.raw, ["source_sheet"])
     postal = warehouse.write(run_id, "postal_lookup", lay.postal_lookup)
+    report = conform.postal_load_report(postal).first()
+    log.info("postal lookup loaded: %s rows, %s distinct codes", report.rows_loaded, report.distinct_codes)
     codes = warehouse.write(run_id, "code_tables", lay.code_tables)
 
     results = [quality.privacy_results(quality.privacy_guard(raw)), quality.check_raw_transfers(raw, now)]

@@ -617,3 +617,9 @@ totals AS (SELECT dropped_at, CAST(sum(delta) OVER (ORDER BY dropped_at) AS BIGI
 SELECT p.dropped_at, p.sheet_name AS source_sheet, CAST(p.rows_deleted AS BIGINT) AS rows_deleted,
        CAST(p.rows_inserted AS BIGINT) AS rows_inserted, t.table_rows
 FROM per p JOIN totals t USING (dropped_at)""")
+
+NEIGHBORHOOD_USE_MIX_SQL = _query("""
+SELECT bairro_normalized, month_year, uso_desc, transaction_count,
+       transaction_count / sum(transaction_count) OVER (PARTITION BY bairro_normalized, month_year) AS use_share,
+       kpi_median_price_per_m2
+FROM unit_price""")

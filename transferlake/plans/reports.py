@@ -322,3 +322,8 @@ def reconcile_gold_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold recomputed from Silver against the Gold tables of the same load."""
     lay = layers(spark, tables_dir, materialize=True)
     return profile.reconcile_layers(lay.silver_kept, lay.monthly, lay.ranking, lay.unit_price)
+
+
+def neighborhood_use_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each use's share of a neighborhood's priced transactions per month."""
+    return explore.neighborhood_use_mix(layers(spark, tables_dir).unit_price)
