@@ -16,6 +16,16 @@ from transferlake.operators import conform, gold, load, medians
 from transferlake.session import checkpoint_root
 from transferlake.sources.tables import Inputs
 
+# Columns the checks, profiles and Gold builds read; multi-branch reports
+# materialize only these (long address texts stay out).
+CHECKED_SILVER_COLUMNS = [
+    "transaction_id", "sql_cadastro", "bairro_raw", "bairro_from_cep", "bairro_normalized", "valor_transacao",
+    "data_transacao", "month_year", "source_sheet", "ingested_at", "area_construida_m2", "price_per_m2",
+    "proporcao_transmitida_pct", "acc_iptu", "uso_codigo", "padrao_codigo", "uso_desc",
+]
+CHECKED_RAW_COLUMNS = ["sql_cadastro", "natureza_transacao", "valor_transacao", "data_transacao", "bairro",
+                       "source_sheet", "ingested_at"]
+
 # Fixed run and check times used by the report jobs, so results are repeatable.
 DEFAULT_RUN_TIME = "2026-05-10 00:00:00"
 DEFAULT_CHECK_TIME = "2026-05-10 12:00:00"
@@ -106,7 +116,13 @@ class Layers:
 
     @cached_property
     def silver_kept(self) -> DataFrame:
-        return self._kept(self.silver)
+        silver = self.silver.select(*CHECKED_SILVER_COLUMNS) if self.materialize else self.silver
+        return self._kept(silver)
+
+    @cached_property
+    def raw_kept(self) -> DataFrame:
+        raw = self.raw.select(*CHECKED_RAW_COLUMNS) if self.materialize else self.raw
+        return self._kept(raw)
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -187,7 +187,7 @@ def all_check_results(lay: Layers, now: str = DEFAULT_CHECK_TIME) -> DataFrame:
     use, std = _code_tables(lay)
     return quality.union_all([
         quality.privacy_results(quality.privacy_guard(lay.raw)),
-        quality.check_raw_transfers(lay.raw, now),
+        quality.check_raw_transfers(lay.raw_kept, now),
         quality.check_silver_transactions(lay.silver_kept, use, std),
         quality.check_gold_tables(lay.monthly, lay.ranking, lay.unit_price),
         quality.check_code_tables(use, std),
