@@ -213,3 +213,23 @@ def test_report_file_and_use_mix(spark, small_dir, scratch):
     mix = explore.neighborhood_use_mix(lay.unit_price)
     sums = mix.groupBy("bairro_normalized", "month_year").agg(F.sum("use_share").alias("s"))
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_views_union_and_code_csv(spark, small_dir, scratch):
+    from transferlake.plans.layers import publish_views
+    from transferlake.sources.postal_csv import read_code_csv
+
+    lay = Layers.from_dir(spark, small_dir)
+    names = publish_views(lay, "t_")
+    assert spark.sql("SELECT count(*) FROM t_gold_monthly").first()[0] == lay.monthly.count()
+    assert "t_silver" in names
+    a = spark.createDataFrame([("1", "x")], "sql_cadastro string, bairro string")
+    b = spark.createDataFrame([("2",)], "sql_cadastro string")
+    both = load.union_batches([a, b, a])
+    assert sorted((r.sql_cadastro, r.bairro) for r in both.collect()) == [("1", "x"), ("1", "x"), ("2", None)]
+    path = f"{scratch}/uso.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        # A small code table written for the test.
+        f.write("uso_codigo,uso_descricao_canonical,uso_categoria\n010,RESIDENCIA,RESIDENCIAL\n10,\"LOJA, SALA\",COMERCIAL\n")
+    codes = read_code_csv(spark, path, "use").collect()
+    assert [(r.uso_codigo, r.uso_descricao_canonical) for r in codes] == [("010", "RESIDENCIA"), ("10", "LOJA, SALA")]

@@ -80,7 +80,7 @@ KEPT_HEADERS = [h for h, f in HEADER_TO_FIELD.items() if f not in RESTRICTED_FIE
 
 # A sheet is a monthly load when its name is three capital ASCII letters,
 # a hyphen and four digits (JAN-2026; also TOT-2026).
-LOADABLE_SHEET_PATTERN = r"^[A-Z]{3}-[0-9]{4}$"
+LOADABLE_SHEET_PATTERN = r"^[A-Z]{3}-[0-9]{4}\z"
 
 # Portuguese month abbreviations used in sheet names, January first.
 MONTH_ABBREVIATIONS = ["JAN", "FEV", "MAR", "ABR", "MAI", "JUN",
@@ -174,4 +174,4 @@ UNRELIABLE_THIN_RISE_COUNT = 10
 # Approximate aggregates: rank error of the approximate median and the
 # relative error of the distinct-property estimate.
 APPROX_MEDIAN_RANK_ERROR = 0.01
-APPROX_DISTINCT_RSD = 0.02
+APPROX_DISTINCT_RSD = 0.01

@@ -122,3 +122,11 @@ def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
         .cast("long").alias("table_rows"))
     return changes.join(totals, "dropped_at").select(
         "dropped_at", F.col("sheet_name").alias("source_sheet"), "rows_deleted", "rows_inserted", "table_rows")
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Append sheets whose column sets differ; a column a sheet lacks is NULL there, repeats are kept."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

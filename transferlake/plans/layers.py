@@ -135,3 +135,13 @@ class Layers:
     @cached_property
     def unit_price(self) -> DataFrame:
         return self._kept(gold.build_unit_price_summary(self.silver_kept, self.run_time, self.strategy))
+
+
+def publish_views(lay: Layers, prefix: str = "") -> list[str]:
+    """Expose the layers of a load as temporary views for SQL users; returns the view names."""
+    views = {"raw": lay.raw, "postal_lookup": lay.postal_lookup, "code_tables": lay.code_tables,
+             "silver": lay.silver, "gold_monthly": lay.monthly, "gold_ranking": lay.ranking,
+             "gold_unit_price": lay.unit_price}
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]

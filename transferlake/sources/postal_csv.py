@@ -26,3 +26,14 @@ def read_positional_csv(spark: SparkSession, path: str, names: list[str] | None
           .option("mode", "PERMISSIVE").option("encoding", "UTF-8")
           .csv(path))
     return df.select(*[F.when(F.col(n) != "", F.col(n)).alias(n) for n in names])
+
+
+def read_code_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a code table CSV (code, canonical label, category) with every column as text.
+
+    Codes stay exactly as written, so '010' and '10' remain different codes.
+    ``kind`` is 'use' or 'standard' and names the columns as the delivered tables do.
+    """
+    prefix = "uso" if kind == "use" else "padrao"
+    names = [f"{prefix}_codigo", f"{prefix}_descricao_canonical", f"{prefix}_categoria"]
+    return read_positional_csv(spark, path, names, multi_line=False)
