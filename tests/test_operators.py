@@ -233,3 +233,15 @@ def test_views_union_and_code_csv(spark, small_dir, scratch):
         f.write("uso_codigo,uso_descricao_canonical,uso_categoria\n010,RESIDENCIA,RESIDENCIAL\n10,\"LOJA, SALA\",COMERCIAL\n")
     codes = read_code_csv(spark, path, "use").collect()
     assert [(r.uso_codigo, r.uso_descricao_canonical) for r in codes] == [("010", "RESIDENCIA"), ("10", "LOJA, SALA")]
+
+
+def test_shuffled_lookup_path_equals_broadcast_path(spark, small_dir):
+    broadcast = Layers.from_dir(spark, small_dir).silver
+    spark.conf.set("transferlake.broadcast.maxRows", "0")
+    try:
+        lay = Layers.from_dir(spark, small_dir)
+        lay.inputs.rows("postal_codes")
+        shuffled = lay.silver
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        spark.conf.unset("transferlake.broadcast.maxRows")

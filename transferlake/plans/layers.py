@@ -87,8 +87,7 @@ class Layers:
     @cached_property
     def name_map(self) -> DataFrame:
         sheet_names = load.clean_cells(self.inputs.transfer_rows.select("bairro"), ["bairro"])
-        bound = self.inputs.rows("transfer_rows") + self.inputs.rows("postal_codes") + 1
-        return conform.canonical_names(conform.name_candidates(sheet_names, self.postal_names), self.name_mode, bound)
+        return conform.canonical_names(conform.name_candidates(sheet_names, self.postal_names), self.name_mode)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -96,7 +95,9 @@ class Layers:
                                         self.run_time, self.name_mode, self.name_map,
                                         {"postal": self.inputs.rows("postal_codes"),
                                          "use": self.inputs.rows("use_codes"),
-                                         "standard": self.inputs.rows("standard_codes")})
+                                         "standard": self.inputs.rows("standard_codes"),
+                                         "names": self.inputs.rows("transfer_rows")
+                                         + self.inputs.rows("postal_codes") + 1})
 
     @cached_property
     def use_table(self) -> DataFrame:

@@ -74,6 +74,14 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(DEFAULT_BROADCAST_ROW_LIMIT)))
 
 
+def fits_broadcast(df: DataFrame, limit: int | None = None, bound: int | None = None) -> bool:
+    """Whether ``df`` may be broadcast: its known row bound or its counted rows are within the limit."""
+    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
+    if bound is not None and bound <= limit:
+        return True
+    return df.limit(limit + 1).count() <= limit
+
+
 def checked_broadcast(df: DataFrame, limit: int | None = None, bound: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when its row count is at most ``limit``.
 
