@@ -250,7 +250,8 @@ def dedupe_silver_transactions(silver: DataFrame) -> DataFrame:
 
 def approx_neighborhood_medians(silver: DataFrame, rank_error: float = config.APPROX_MEDIAN_RANK_ERROR) -> DataFrame:
     """Approximate medians per (neighborhood, month) from mergeable quantile sketches."""
-    accuracy = int(round(100 / rank_error))
+    # Spark bounds the rank error by 1/accuracy; a tenfold margin keeps sketches small.
+    accuracy = int(round(10 / rank_error))
     return (silver.groupBy("bairro_normalized", "month_year")
             .agg(F.count("*").alias("transaction_count"),
                  F.percentile_approx(F.col("valor_transacao").cast("double"), 0.5, accuracy).alias("approx_median_price"),
