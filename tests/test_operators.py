@@ -245,3 +245,16 @@ def test_shuffled_lookup_path_equals_broadcast_path(spark, small_dir):
         assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
     finally:
         spark.conf.unset("transferlake.broadcast.maxRows")
+
+
+def test_auto_strategy_switches_for_large_groups(spark, small_dir):
+    hashed = Layers.from_dir(spark, small_dir).monthly
+    spark.conf.set(medians.MAX_GROUP_CONF, "10")
+    try:
+        lay = Layers.from_dir(spark, small_dir)
+        assert lay.strategy is None
+        assert medians.resolve_strategy(lay.silver, ["month_year"]) == "distributed"
+        auto = lay.monthly
+        assert auto.exceptAll(hashed).count() == 0 and hashed.exceptAll(auto).count() == 0
+    finally:
+        spark.conf.unset(medians.MAX_GROUP_CONF)

@@ -19,7 +19,6 @@ UNICODE_WHITESPACE = (
     r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-_EDGE_WHITESPACE = rf"^[{UNICODE_WHITESPACE}]+|[{UNICODE_WHITESPACE}]+$"
 
 # White space as the name-cleaning rules see it (no vertical tab).
 NAME_WHITESPACE = r" \t\n\f\r"
