@@ -129,11 +129,10 @@ _SHIPPED: set[tuple[str, str]] = set()
 def ship_package(spark: SparkSession, package_dir: str) -> None:
     """Make a Python package importable on the workers, once per application.
 
-    The package folder is zipped into the shared checkpoint folder and
-    added with ``addPyFile``, as ``--py-files`` would at submit time.
+    The package is zipped on this machine and handed to ``addPyFile``, as
+    ``--py-files`` would at submit time; executors fetch it through Spark.
     """
     import os
-    import uuid
     import zipfile
 
     sc = spark.sparkContext
@@ -141,7 +140,7 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
     if key in _SHIPPED:
         return
     name = os.path.basename(os.path.abspath(package_dir))
-    target = f"{checkpoint_root(spark)}/py-{name}-{uuid.uuid4().hex[:8]}.zip".replace("file:", "")
+    target = os.path.join(tempfile.mkdtemp(prefix="transferlake-code-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for f in files:
