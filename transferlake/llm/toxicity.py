@@ -22,10 +22,13 @@ from transferlake.llm.labels import fit_logistic, fold, labelled_sample, sigmoid
 from transferlake.llm.storage import stored
 from transferlake.session import ship_library
 
-ORDER = 6
+ORDER = 7
 LOW_ORDER = 3
-DISCOUNT = 0.75
+DISCOUNT = 0.9
 WINDOW = 8
+STRONGEST = 5
+CLEAR = 6.0  # up to this ratio, further words add to the first
+EVIDENCE = (*(f"word{k}" for k in range(1, STRONGEST + 1)), "word", "window", "whole", "size")
 
 
 def lower_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -124,12 +127,12 @@ class TwoModels:
         return out
 
     def evidence(self, column: pa.Array) -> np.ndarray:
-        """Per text: ratio of its most toxic word, of its most toxic window and of the whole, per word; words."""
+        """Per text: ratios of its most toxic words, of its most toxic window and of the whole per word; its size."""
         table = []
         for _, data, offsets in lower_pieces(column):
             rows = len(offsets) - 1
             words, starts, ends, firsts = word_hashes(data, offsets)
-            out = np.zeros((rows, 4))
+            out = np.zeros((rows, len(EVIDENCE)))
             sizes = np.diff(firsts)
             full = np.flatnonzero(sizes)
             if len(full):
@@ -139,20 +142,22 @@ class TwoModels:
                 sums = np.concatenate([[0.0], np.cumsum(ratio)])
                 stop = np.minimum(np.arange(len(words)) + WINDOW, np.repeat(firsts[1:], sizes))
                 window = (sums[stop] - sums[:-1]) / WINDOW
-                out[full, 0] = np.maximum.reduceat(ratio, firsts[:-1][full])
-                out[full, 1] = np.maximum.reduceat(window, firsts[:-1][full])
-                out[full, 2] = (sums[firsts[1:]] - sums[firsts[:-1]])[full] / sizes[full]
-                out[full, 3] = sizes[full]
+                for k in full:
+                    highest = np.unique(ratio[firsts[k]:firsts[k + 1]])[:-STRONGEST - 1:-1]
+                    out[k, :len(highest)] = np.minimum(highest, CLEAR)
+                words_in = sizes[full]
+                out[full, STRONGEST:] = np.column_stack([
+                    np.maximum.reduceat(ratio, firsts[:-1][full]), np.maximum.reduceat(window, firsts[:-1][full]),
+                    (sums[firsts[1:]] - sums[firsts[:-1]])[full] / words_in, words_in])
             table.append(out)
-        return np.concatenate(table) if table else np.zeros((0, 4))
+        return np.concatenate(table) if table else np.zeros((0, len(EVIDENCE)))
 
 
 def _evidence_rows(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = model.value.evidence(batch.column("text"))
-            yield pa.record_batch({"id": batch.column("id"), "word": found[:, 0], "window": found[:, 1],
-                                   "whole": found[:, 2], "size": found[:, 3]})
+            yield pa.record_batch({"id": batch.column("id"), **{c: found[:, k] for k, c in enumerate(EVIDENCE)}})
 
     return run
 
@@ -197,12 +202,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     tables = [t.astype({c: np.uint64 for c in ("key", "gram") if c in t}) for t in (counts.toPandas(), middle, low)]
     model = spark.sparkContext.broadcast(TwoModels(tables[0], *[t.sort_values("key") for t in tables[1:]]))
 
-    shape = "id long, word double, window double, whole double, size double"
+    shape = "id long, " + ", ".join(f"{c} double" for c in EVIDENCE)
     tuned = known.where(tuning).mapInArrow(_evidence_rows(model), shape).join(F.broadcast(chosen), F.col("id") == F.col("doc_id"))
-    tuned = tuned.orderBy("id").select("word", "window", "whole", "toxic").limit(2 * sample).toPandas().to_numpy(dtype=float)
-    x, y = np.column_stack([tuned[:, :3], np.ones(len(tuned))]), tuned[:, 3]
-    weights = fit_logistic(x, y, ridge=1e-4) if len(np.unique(y)) == 2 else np.array([0.0, 0.0, 0.0, -40.0])
-    raw = sum(F.col(c) * float(w) for c, w in zip(("word", "window", "whole"), weights)) + float(weights[3])
+    tuned = tuned.orderBy("id").select(*EVIDENCE[:-1], "toxic").limit(2 * sample).toPandas().to_numpy(dtype=float)
+    x, y = np.column_stack([tuned[:, :-1], np.ones(len(tuned))]), tuned[:, -1]
+    weights = fit_logistic(x, y, ridge=1e-3) if len(np.unique(y)) == 2 else np.array([0.0] * x.shape[1])
+    if not weights.any():
+        weights[-1] = -40.0
+    raw = sum(F.col(c) * float(w) for c, w in zip(EVIDENCE[:-1], weights)) + float(weights[-1])
     score = F.when(F.col("size") > 0, 1 / (1 + F.exp(-raw))).otherwise(0.0)
     return (texts.mapInArrow(_evidence_rows(model), shape)
             .select("id", (fold(F.col("id")) == 1).alias("held_out"), score.alias("score"))
