@@ -159,7 +159,8 @@ def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
         sums = prefix_hashes(table[k])
         j = np.arange(max(0, length - after[k]), min(before[k], middle) + 1)
         start = middle - j
-        spans.append((range_hashes(sums, start, start + length), np.full(len(j), ids[k]), at[k] - j,
+        # A string that holds several seeds must not count as its own repeat, so the seed and its place are part of the key.
+        spans.append((own_keys(range_hashes(sums, start, start + length), np.full(len(j), key[k]), j), np.full(len(j), ids[k]), at[k] - j,
                       at[k] - j + length, 1 + repeated[k, j]))
     hashes, owners, starts, ends, n = (np.concatenate(x) for x in zip(*spans))
     return pa.record_batch({"key": hashes.view(np.int64), "id": owners.astype(np.int64),
