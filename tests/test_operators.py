@@ -22,7 +22,7 @@ def silver_rows(spark, rows):
 
 def test_decimal_median_truncates(spark):
     s = silver_rows(spark, [("A", "2026-01", Decimal("1.00"), 1.0), ("A", "2026-01", Decimal("1.03"), None)])
-    row = gold.build_monthly_summary(s, "2026-05-10 00:00:00", "hash").first()
+    row = gold.build_monthly_summary(s, "2026-05-10 00:00:00").first()
     assert row.kpi_median_price == Decimal("1.01")
     assert row.kpi_median_price_per_m2 == 1.0 and row.avg_price_per_m2 == 1.0
     assert row.transaction_count == 2 and row.total_value_brl == Decimal("2.03")
@@ -33,7 +33,7 @@ def test_published_month_over_month_example(spark):
     s = silver_rows(spark, [("VILA MADALENA", "2026-01", Decimal("850000"), 8200.0),
                             ("VILA MADALENA", "2026-02", Decimal("892500"), 8650.0),
                             ("VILA MADALENA", "2026-03", Decimal("875000"), 8500.0)])
-    rows = gold.build_neighborhood_ranking(s, "2026-05-10 00:00:00", "hash").orderBy("month_year").collect()
+    rows = gold.build_neighborhood_ranking(s, "2026-05-10 00:00:00").orderBy("month_year").collect()
     assert [r.kpi_mom_price_change_pct for r in rows] == [None, 5.0, -1.9608]
     assert [r.kpi_mom_price_per_m2_change_pct for r in rows] == [None, 5.4878, -1.7341]
     assert rows[0].neighborhood_month_id == "948b040b1d9b5c0e1d384c0dc2994fac"
@@ -42,7 +42,7 @@ def test_published_month_over_month_example(spark):
 def test_gap_skipped_by_default_and_null_by_calendar(spark):
     s = silver_rows(spark, [("A", "2026-01", Decimal("100"), 10.0), ("A", "2026-03", Decimal("110"), 11.0),
                             ("A", "2025-12", Decimal("50"), 5.0)])
-    ranking = gold.build_neighborhood_ranking(s, "2026-05-10 00:00:00", "hash")
+    ranking = gold.build_neighborhood_ranking(s, "2026-05-10 00:00:00")
     observed = {r.month_year: r.kpi_mom_price_change_pct for r in ranking.collect()}
     assert observed == {"2025-12": None, "2026-01": 100.0, "2026-03": 10.0}
     cal = {r.month_year: r.calendar_price_change_pct for r in gold.calendar_changes(ranking).collect()}
@@ -50,16 +50,16 @@ def test_gap_skipped_by_default_and_null_by_calendar(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 50, 501])
-def test_distributed_median_equals_hash(spark, n):
+def test_medians_equal_percentile(spark, n):
     import random
 
     rnd = random.Random(n)
-    rows = [("G%d" % (i % 3), float(rnd.choice([1, 2, 2, 3, 1000, rnd.randint(0, 10**6)]))) for i in range(n)]
+    rows = [("G%d" % (i % 3), float(rnd.choice([1, 2, 2, 3, 1000, -5, rnd.randint(0, 10**8)]))) for i in range(n)]
     rows += [("HOT", float(rnd.randint(0, 50))) for _ in range(n * 3)] + [("NULLS", None)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    a = {r.k: r.m for r in medians.exact_medians(df, ["k"], {"m": "v"}, "hash").collect()}
-    b = {r.k: r.m for r in medians.exact_medians(df, ["k"], {"m": "v"}, "distributed").collect()}
-    assert {k: v for k, v in a.items() if v is not None} == b
+    df = spark.createDataFrame(rows, "k string, v double").withColumn("w", F.col("v") * 3)
+    got = {r.k: (r.m, r.x) for r in medians.exact_medians(df, ["k"], {"m": "v", "x": "w"}).collect()}
+    expected = df.groupBy("k").agg(F.percentile("v", 0.5).alias("m"), F.percentile("w", 0.5).alias("x")).collect()
+    assert got == {r.k: (r.m, r.x) for r in expected if r.m is not None}
 
 
 def test_range_change_forward_fills(spark):
@@ -193,13 +193,6 @@ def test_layers_invariants(spark, small_dir):
     assert funnel["silver"] <= funnel["raw"]
 
 
-def test_distributed_gold_equals_hash(spark, small_dir):
-    lay = Layers.from_dir(spark, small_dir)
-    a = gold.build_neighborhood_ranking(lay.silver, "2026-05-10 00:00:00", "hash")
-    b = gold.build_neighborhood_ranking(lay.silver, "2026-05-10 00:00:00", "distributed")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_report_file_and_use_mix(spark, small_dir, scratch):
     import glob
 
@@ -235,26 +228,32 @@ def test_views_union_and_code_csv(spark, small_dir, scratch):
     assert [(r.uso_codigo, r.uso_descricao_canonical) for r in codes] == [("010", "RESIDENCIA"), ("10", "LOJA, SALA")]
 
 
-def test_shuffled_lookup_path_equals_broadcast_path(spark, small_dir):
-    broadcast = Layers.from_dir(spark, small_dir).silver
-    spark.conf.set("transferlake.broadcast.maxRows", "0")
+def test_silver_is_the_same_with_shuffled_lookups(spark, small_dir):
+    expected = Layers.from_dir(spark, small_dir).silver.collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        lay = Layers.from_dir(spark, small_dir)
-        lay.inputs.rows("postal_codes")
-        shuffled = lay.silver
-        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+        shuffled = Layers.from_dir(spark, small_dir).silver.collect()
     finally:
-        spark.conf.unset("transferlake.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(str, shuffled)) == sorted(map(str, expected))
 
 
-def test_auto_strategy_switches_for_large_groups(spark, small_dir):
-    hashed = Layers.from_dir(spark, small_dir).monthly
-    spark.conf.set(medians.MAX_GROUP_CONF, "10")
-    try:
-        lay = Layers.from_dir(spark, small_dir)
-        assert lay.strategy is None
-        assert medians.resolve_strategy(lay.silver, ["month_year"]) == "distributed"
-        auto = lay.monthly
-        assert auto.exceptAll(hashed).count() == 0 and hashed.exceptAll(auto).count() == 0
-    finally:
-        spark.conf.unset(medians.MAX_GROUP_CONF)
+def test_reconcile_reports_planted_faults_as_decimal_text(spark, small_dir):
+    lay = Layers.from_dir(spark, small_dir)
+    month = lay.monthly.agg(F.max("month_year")).first()[0]
+    wrong = lay.monthly.withColumn("kpi_median_price", F.when(F.col("month_year") == month, F.lit(12345678.5))
+                                   .otherwise(F.col("kpi_median_price").cast("double")))
+    found = profile.reconcile_layers(lay.silver, wrong, lay.ranking, lay.unit_price).collect()
+    assert [(r.grain, r.grain_key, r.metric, r.gold_value) for r in found] == [
+        ("monthly", month, "kpi_median_price", "12345678.5")]
+    wrong = lay.monthly.withColumn("transaction_count", F.col("transaction_count") + (F.col("month_year") == month).cast("int"))
+    assert profile.check_count_rollup(wrong, lay.ranking, lay.unit_price).where(~F.col("ok")).count() >= 1
+    fewer = lay.monthly.where(F.col("month_year") != month)
+    assert {r.month_year for r in profile.gold_month_orphans(fewer, lay.ranking, lay.unit_price).collect()} == {month}
+
+
+def test_lookup_values_lose_spaces_before_a_final_line_break(spark):
+    from transferlake.functions.text import trim_space_separators
+
+    row = spark.createDataFrame([("abc \n",), (" abc\u00a0",)], "v string").select(trim_space_separators(F.col("v")).alias("v"))
+    assert [r.v for r in row.collect()] == ["abc \n", "abc"]

@@ -61,7 +61,7 @@ def strip_cell(c: Column | str) -> Column:
 
 def trim_space_separators(c: Column) -> Column:
     """Strip edge space separators (space, no-break space...); keeps empty text."""
-    return F.regexp_replace(c, r"^\p{Zs}+|\p{Zs}+$", "")
+    return F.regexp_replace(c, r"\A\p{Zs}+|\p{Zs}+\z", "")
 
 
 def postal_key(c: Column, width: int = 8) -> Column:

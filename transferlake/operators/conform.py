@@ -27,7 +27,7 @@ from transferlake.functions.text import (
     postal_key,
     trim_space_separators,
 )
-from transferlake.session import checked_broadcast, fits_broadcast, run_timestamp
+from transferlake.session import run_timestamp
 
 TYPED_COLUMNS = [
     "sql_cadastro", "nome_logradouro", "numero", "complemento", "bairro_raw", "referencia", "cep",
@@ -173,67 +173,39 @@ def canonical_names(candidates: DataFrame, name_mode: str = "partial") -> DataFr
                            .alias("bairro_normalized"))
 
 
-def join_postal_names(typed: DataFrame, lookup: DataFrame, bound: int | None = None) -> DataFrame:
+def join_postal_names(typed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join the postal neighborhood on the normalized postal code.
 
-    With a broadcastable lookup this is one broadcast hash join. Otherwise
-    the rows without a postal code (which all normalize to the same key and
-    can be a large share of the rows) skip the shuffle: they are joined to
-    the lookup's single row for that key, a side of at most one row,
-    while the other rows take the shuffled join with adaptive skew splitting.
+    Rows without a code share one key; where the join is shuffled, adaptive
+    execution splits that key's partition.
     """
-    keyed = typed.withColumn("_postal_key", postal_key(F.col("cep")))
-    if fits_broadcast(lookup, bound=bound):
-        return keyed.join(F.broadcast(lookup), "_postal_key", "left")
-    empty_key = postal_key(F.lit(None).cast("string"))
-    missing = keyed.where(F.col("cep").isNull())
-    present = keyed.where(F.col("cep").isNotNull())
-    one_row = F.broadcast(lookup.where(F.col("_postal_key") == empty_key))
-    return (present.join(lookup, "_postal_key", "left")
-            .unionByName(missing.join(one_row, "_postal_key", "left")))
-
-
-def join_name_map(enriched: DataFrame, name_map: DataFrame, bound: int | None = None) -> DataFrame:
-    """Left-join canonical names; rows without any source name bypass the shuffle.
-
-    A map within the broadcast limit (the usual case) is broadcast. A
-    shuffled map would send every nameless row to one task, so those rows
-    take the unknown-neighborhood name without joining.
-    """
-    if fits_broadcast(name_map, bound=bound):
-        return enriched.join(F.broadcast(name_map), "_source_name", "left")
-    nameless = enriched.where(F.col("_source_name") == "").withColumn(
-        "bairro_normalized", F.lit(config.UNKNOWN_NEIGHBORHOOD))
-    named = enriched.where(F.col("_source_name") != "").join(name_map, "_source_name", "left")
-    return named.unionByName(nameless)
+    return typed.withColumn("_postal_key", postal_key(F.col("cep"))).join(lookup, "_postal_key", "left")
 
 
 def enrich_transfers(typed: DataFrame, names: DataFrame, use_table: DataFrame,
                      standard_table: DataFrame, run_time, name_mode: str = "partial",
-                     name_map: DataFrame | None = None, bounds: dict | None = None) -> DataFrame:
+                     name_map: DataFrame | None = None) -> DataFrame:
     """Silver rows from typed rows: postal neighborhood, canonical name, code labels,
     unit price, surrogate key and creation time. One output row per input row.
 
     ``use_table`` and ``standard_table`` are (code, label, category) tables;
     ``name_map`` maps every possible source name to its canonical name and
-    is built from the rows when omitted. ``bounds`` may give known row
-    bounds for the 'postal', 'use', 'standard' and 'names' sides.
+    is built from the rows when omitted.
     """
-    bounds = bounds or {}
     lookup = names.select(F.col("cep").alias("_postal_key"), "bairro_from_cep")
-    uses = checked_broadcast(_one_per_code(use_table).select(
+    uses = _one_per_code(use_table).select(
         F.col("code").alias("uso_codigo"), F.col("label").alias("_uso_label"),
-        F.col("category").alias("uso_categoria")), bound=bounds.get("use"))
-    standards = checked_broadcast(_one_per_code(standard_table).select(
+        F.col("category").alias("uso_categoria"))
+    standards = _one_per_code(standard_table).select(
         F.col("code").alias("padrao_codigo"), F.col("label").alias("_padrao_label"),
-        F.col("category").alias("padrao_categoria")), bound=bounds.get("standard"))
-    enriched = (join_postal_names(typed, lookup, bounds.get("postal"))
+        F.col("category").alias("padrao_categoria"))
+    enriched = (join_postal_names(typed, lookup)
                 .join(uses, "uso_codigo", "left")
                 .join(standards, "padrao_codigo", "left")
                 .withColumn("_source_name", F.coalesce(F.col("bairro_raw"), F.col("bairro_from_cep"), F.lit(""))))
     if name_map is None:
         name_map = canonical_names(enriched.select("_source_name"), name_mode)
-    enriched = join_name_map(enriched, name_map, bounds.get("names"))
+    enriched = enriched.join(name_map, "_source_name", "left")
     return enriched.select(
         surrogate_key(F.col("sql_cadastro"), F.col("data_transacao").cast("string"),
                       F.col("valor_transacao").cast("decimal(18,2)").cast("string"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transferlake import config
 from transferlake.functions.keys import surrogate_key
 from transferlake.functions.numeric import exact_mean, relative_change_pct, to_cents
-from transferlake.operators.medians import exact_medians, resolve_strategy
+from transferlake.operators.medians import exact_medians
 from transferlake.session import run_timestamp
 
 MONTHLY_COLUMNS = ["monthly_summary_id", "month_year", "transaction_count", "total_value_brl",
@@ -32,15 +32,10 @@ def cents_to_price(median_cents: F.Column) -> F.Column:
 
 
 def grouped_metrics(df: DataFrame, keys: list[str], counts: dict[str, F.Column],
-                    medians: dict[str, str], strategy: str | None = None) -> DataFrame:
-    """Counts and sums plus exact medians per group, in one aggregation when the
-    groups are small enough for the hash strategy."""
-    chosen = resolve_strategy(df, keys, strategy)
-    if chosen == "hash":
-        return df.groupBy(*keys).agg(*[c.alias(n) for n, c in counts.items()],
-                                     *[F.percentile(F.col(v), 0.5).alias(n) for n, v in medians.items()])
+                    medians: dict[str, str]) -> DataFrame:
+    """Counts and sums plus exact medians per group."""
     base = df.groupBy(*keys).agg(*[c.alias(n) for n, c in counts.items()])
-    return base.join(exact_medians(df, keys, medians, "distributed"), keys, "left")
+    return base.join(exact_medians(df, keys, medians), keys, "left")
 
 
 def _with_cents(silver: DataFrame) -> DataFrame:
@@ -53,14 +48,14 @@ def _m2(median_cents: str) -> F.Column:
     return F.col(median_cents) / F.lit(100.0)
 
 
-def build_monthly_summary(silver: DataFrame, run_time, strategy: str | None = None) -> DataFrame:
+def build_monthly_summary(silver: DataFrame, run_time) -> DataFrame:
     """One row per month: count, exact total, truncated median price, median and mean unit price."""
     agg = grouped_metrics(
         _with_cents(silver), ["month_year"],
         {"transaction_count": F.count("*"),
          "total_value_brl": F.sum(F.col("valor_transacao").cast("decimal(38,2)")),
          "avg_price_per_m2": exact_mean(F.col("price_per_m2"))},
-        {"_median_cents": "_price_cents", "_median_m2_cents": "_m2_cents"}, strategy)
+        {"_median_cents": "_price_cents", "_median_m2_cents": "_m2_cents"})
     return agg.select(
         surrogate_key(F.col("month_year")).alias("monthly_summary_id"), "month_year",
         "transaction_count", F.col("total_value_brl").cast("decimal(38,2)").alias("total_value_brl"),
@@ -69,12 +64,11 @@ def build_monthly_summary(silver: DataFrame, run_time, strategy: str | None = No
         run_timestamp(run_time).alias("created_at"))
 
 
-def segment_month_summary(silver: DataFrame, segment: str = "bairro_normalized",
-                          strategy: str | None = None) -> DataFrame:
+def segment_month_summary(silver: DataFrame, segment: str = "bairro_normalized") -> DataFrame:
     """Per (segment, month): count, truncated median price and median unit price."""
     agg = grouped_metrics(
         _with_cents(silver), [segment, "month_year"], {"transaction_count": F.count("*")},
-        {"_median_cents": "_price_cents", "_median_m2_cents": "_m2_cents"}, strategy)
+        {"_median_cents": "_price_cents", "_median_m2_cents": "_m2_cents"})
     return agg.select(segment, "month_year", "transaction_count",
                       cents_to_price(F.col("_median_cents")).alias("kpi_median_price"),
                       _m2("_median_m2_cents").alias("kpi_median_price_per_m2"))
@@ -91,9 +85,9 @@ def with_observed_changes(summary: DataFrame, segment: str = "bairro_normalized"
         .alias("kpi_mom_price_per_m2_change_pct"))
 
 
-def build_neighborhood_ranking(silver: DataFrame, run_time, strategy: str | None = None) -> DataFrame:
+def build_neighborhood_ranking(silver: DataFrame, run_time) -> DataFrame:
     """One row per (neighborhood, month) with medians and changes against the previous observed month."""
-    ranked = with_observed_changes(segment_month_summary(silver, strategy=strategy))
+    ranked = with_observed_changes(segment_month_summary(silver))
     return ranked.select(
         surrogate_key(F.col("bairro_normalized"), F.col("month_year")).alias("neighborhood_month_id"),
         "bairro_normalized", "month_year", "transaction_count", "kpi_median_price",
@@ -101,7 +95,7 @@ def build_neighborhood_ranking(silver: DataFrame, run_time, strategy: str | None
         run_timestamp(run_time).alias("created_at"))
 
 
-def build_unit_price_summary(silver: DataFrame, run_time, strategy: str | None = None) -> DataFrame:
+def build_unit_price_summary(silver: DataFrame, run_time) -> DataFrame:
     """One row per (neighborhood, use, month) over priced rows: median and mean unit price."""
     priced = (silver.where(F.col("price_per_m2").isNotNull())
               .withColumns({"uso_desc": F.coalesce(F.col("uso_desc"), F.lit(config.UNKNOWN_USE)),
@@ -109,7 +103,7 @@ def build_unit_price_summary(silver: DataFrame, run_time, strategy: str | None =
     agg = grouped_metrics(
         priced, ["bairro_normalized", "uso_desc", "month_year"],
         {"transaction_count": F.count("*"), "kpi_avg_price_per_m2": exact_mean(F.col("price_per_m2"))},
-        {"_median_m2_cents": "_m2_cents"}, strategy)
+        {"_median_m2_cents": "_m2_cents"})
     return agg.select(
         surrogate_key(F.col("bairro_normalized"), F.col("uso_desc"), F.col("month_year")).alias("price_m2_id"),
         "bairro_normalized", "uso_desc", "month_year", "transaction_count",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transferlake import config
 from transferlake.functions.text import strip_cell
-from transferlake.session import checked_broadcast, run_timestamp, spread_for_cpu
+from transferlake.session import run_timestamp
 
 RAW_COLUMNS = config.KEPT_FIELDS + ["source_sheet", "ingested_at"]
 
@@ -58,7 +58,7 @@ def clean_cells(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return typed.withColumns({c: strip_cell(c) for c in cols})
 
 
-def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None, skip_blank: bool = True) -> DataFrame:
+def conform_rows(rows: DataFrame, run_time, skip_blank: bool = True) -> DataFrame:
     """Raw-table shape of sheet rows: blank rows skipped, kept cells cleaned,
     restricted cells dropped, lineage columns added.
 
@@ -67,10 +67,9 @@ def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None, ski
     scan can prune the columns they do not read.
     """
     present = [c for c in config.ALL_CELL_FIELDS if c in rows.columns]
-    row_key = [c for c in ("drop_file", "sheet_name", "row_num") if c in rows.columns]
     if skip_blank:
         rows = rows.where(~is_blank_row(present))
-    kept = spread_for_cpu(rows, row_key or None, source)
+    kept = rows
     for c in config.KEPT_FIELDS:
         if c not in kept.columns:
             kept = kept.withColumn(c, F.lit(None).cast("string"))
@@ -83,19 +82,18 @@ def conform_rows(rows: DataFrame, run_time, source: DataFrame | None = None, ski
 
 
 def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run_time,
-                         header_rows: int | None = None, skip_blank: bool = True) -> DataFrame:
+                         skip_blank: bool = True) -> DataFrame:
     """The raw transaction table after applying every drop in time order.
 
     Only month-named sheets load; each sheet name keeps the rows of the
     latest drop delivering it (files of one drop add together; an
     emptied sheet keeps nothing); all-NULL rows are skipped; kept cells
     are cleaned; the two restricted registry columns never appear.
-    ``header_rows`` (the header table's row count) bounds the deliveries.
     """
-    winners = checked_broadcast(latest_deliveries(sheet_headers), bound=header_rows)
+    winners = latest_deliveries(sheet_headers)
     current = (transfer_rows.where(is_loadable_sheet(F.col("sheet_name")))
                .join(winners, ["sheet_name", "dropped_at"], "left_semi"))
-    return conform_rows(current, run_time, transfer_rows, skip_blank)
+    return conform_rows(current, run_time, skip_blank)
 
 
 def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:

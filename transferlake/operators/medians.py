@@ -1,94 +1,42 @@
-"""Exact medians per group, with a path for very large groups.
+"""Exact medians per group that no single task has to hold.
 
-Two strategies give the same answer:
-
-* ``hash``: Spark's exact ``percentile`` aggregate. Partial aggregation
-  keeps a count per distinct value, but the final merge holds every
-  distinct value of a group in one task's memory.
-* ``distributed``: counts per (group, value) spread a hot group over many
-  tasks; an approximate quantile sketch per group splits its value range
-  into buckets; bucket counts locate the bucket holding the middle ranks,
-  and only that bucket's values are ranked exactly. No task ever holds
-  more than a bucket of one group.
-
-``auto`` measures the largest group and picks ``hash`` while it is below
-``transferlake.median.maxGroupRows``.
+Rows are counted per (group, value) once. Values fall into ranges of fixed
+width; the ranges' counts tell which range holds the middle ranks, and only
+that range's values are ranked. A range of whole numbers can't hold more than
+``RANGE_WIDTH`` distinct values, however many rows a group has.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transferlake.session import checked_broadcast
-
-STRATEGY_CONF = "transferlake.median.strategy"
-MAX_GROUP_CONF = "transferlake.median.maxGroupRows"
-BUCKETS_CONF = "transferlake.median.buckets"
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-DEFAULT_BUCKETS = 64
-
-
-def resolve_strategy(df: DataFrame, keys: list[str], strategy: str | None = None) -> str:
-    spark = df.sparkSession
-    strategy = strategy or spark.conf.get(STRATEGY_CONF, "auto")
-    if strategy != "auto":
-        return strategy
-    limit = int(spark.conf.get(MAX_GROUP_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return "hash" if (largest or 0) <= limit else "distributed"
-
-
-def _hash_medians(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.percentile(F.col(v), 0.5).alias(out) for out, v in values.items()])
-
-
-def _distributed_median(df: DataFrame, keys: list[str], value: str, out: str, buckets: int) -> DataFrame:
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds"))
-    bucketed = counts.join(checked_broadcast(sketch), keys, "left").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    w = Window.partitionBy(*keys).orderBy("_b")
-    located = (per_bucket
-               .withColumn("_before", F.coalesce(F.sum("_bc").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                                 F.lit(0)))
-               .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys))))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-
-    def holds(rank: F.Column) -> F.Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_bc"))
-
-    targets = located.where(holds(lo) | holds(hi)).select(
-        *keys, "_b", "_before", lo.alias("_lo"), hi.alias("_hi"))
-    targets = checked_broadcast(targets)
-    candidates = bucketed.join(targets, keys + ["_b"], "inner")
-    wv = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    first_before = F.min("_before").over(Window.partitionBy(*keys))
-    ranked = candidates.withColumn("_cum", first_before + F.sum("_c").over(wv))
-    picked = ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v"))).alias("_at_lo"),
-        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v"))).alias("_at_hi"))
-    return picked.select(*keys, ((F.col("_at_lo") + F.col("_at_hi")) / 2).alias(out))
+RANGE_WIDTH = 100_000
 
 
-def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str],
-                  strategy: str | None = None) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
     """Continuous medians (mean of the two middle values) per group.
 
-    ``values`` maps output names to input columns. NULLs are ignored; a
-    group whose values are all NULL gets NULL. Returns one row per group
-    that has a value; callers left-join it onto their group list.
+    ``values`` maps output names to input columns, usually whole cents. NULLs
+    are ignored. Returns one row per group that has a value; callers left-join
+    it onto their group list.
     """
-    chosen = resolve_strategy(df, keys, strategy)
-    if chosen == "hash":
-        return _hash_medians(df, keys, values)
-    buckets = int(df.sparkSession.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
-    parts = [_distributed_median(df, keys, v, out, buckets) for out, v in values.items()]
-    return reduce(lambda a, b: a.join(b, keys, "full"), parts)
+    group = [*keys, "_m"]
+    each = F.explode(F.array(*[F.struct(F.lit(out).alias("_m"), F.col(v).cast("double").alias("_v"))
+                               for out, v in values.items()])).alias("_p")
+    counts = (df.select(*keys, each).select(*keys, "_p._m", "_p._v").where(F.col("_v").isNotNull())
+              .groupBy(*group, "_v").agg(F.count("*").alias("_c"))
+              .withColumn("_b", F.floor(F.col("_v") / RANGE_WIDTH)))
+    upward = Window.partitionBy(*group).orderBy("_b")
+    ranges = (counts.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
+              .withColumn("_before", F.sum("_bc").over(upward) - F.col("_bc"))
+              .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*group))))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+    holds = lambda rank: (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_bc"))
+    middle = ranges.where(holds(low) | holds(high)).select(*group, "_b", "_before", low.alias("_lo"), high.alias("_hi"))
+    rising = Window.partitionBy(*group).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [*group, "_b"]).withColumn(
+        "_cum", F.min("_before").over(Window.partitionBy(*group)) + F.sum("_c").over(rising))
+    picked = ranked.groupBy(*group).agg(((F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_v")))
+                                          + F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_v")))) / 2).alias("_median"))
+    return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == out, F.col("_median"))).alias(out) for out in values])

@@ -17,7 +17,6 @@ from transferlake.functions.text import full_canonical_name
 from transferlake.operators import gold
 from transferlake.operators.load import is_blank_row, is_loadable_sheet
 from transferlake.operators.quality import union_all
-from transferlake.session import checked_broadcast
 
 
 def repeated_transaction_ids(silver: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def unmatched_code_rows(silver: DataFrame, use_table: DataFrame, standard_table:
     # For a code the table does not know, Silver's label is the sheet's own label text.
     for kind, col, label, table in [("use", "uso_codigo", "uso_desc", use_table),
                                     ("standard", "padrao_codigo", "padrao_desc", standard_table)]:
-        known = checked_broadcast(table.select(F.col("code").alias(col)).where(F.col(col).isNotNull()).distinct())
+        known = table.select(F.col("code").alias(col)).where(F.col(col).isNotNull()).distinct()
         unknown = silver.where(F.col(col).isNotNull()).join(known, col, "left_anti")
         parts.append(unknown.groupBy(F.col(col).alias("code"))
                      .agg(F.count("*").alias("rows"), F.min(label).alias("source_label"))
@@ -56,7 +55,7 @@ def unmatched_code_rows(silver: DataFrame, use_table: DataFrame, standard_table:
 
 def gold_month_orphans(monthly: DataFrame, ranking: DataFrame, unit_price: DataFrame) -> DataFrame:
     """Ranking and unit-price rows whose month is missing from the monthly table."""
-    months = checked_broadcast(monthly.select("month_year").where(F.col("month_year").isNotNull()).distinct())
+    months = monthly.select("month_year").where(F.col("month_year").isNotNull()).distinct()
     parts = []
     for name, table, id_col in [("ranking", ranking, "neighborhood_month_id"),
                                 ("unit_price", unit_price, "price_m2_id")]:
@@ -165,9 +164,8 @@ def sheet_inventory(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataF
         F.max("dropped_at").alias("dropped_at"), F.count("*").alias("header_cells"))
     rows = transfer_rows.groupBy("drop_file", "sheet_name").agg(
         F.count("*").alias("data_rows"), F.count_if(is_blank_row()).alias("blank_rows"))
-    latest = checked_broadcast(
-        sheet_headers.where(is_loadable_sheet(F.col("sheet_name")))
-        .groupBy("sheet_name").agg(F.max("dropped_at").alias("_latest")))
+    latest = (sheet_headers.where(is_loadable_sheet(F.col("sheet_name")))
+              .groupBy("sheet_name").agg(F.max("dropped_at").alias("_latest")))
     loadable = is_loadable_sheet(F.col("sheet_name"))
     return (headers.join(rows, ["drop_file", "sheet_name"], "left").join(latest, "sheet_name", "left")
             .select("drop_file", "sheet_name", "dropped_at", loadable.alias("loadable"), "header_cells",
@@ -225,8 +223,7 @@ def known_fault_profile(silver: DataFrame, sheet_headers: DataFrame, ranking: Da
         return df.agg(F.count("*").cast("long").alias("observed")).select(F.lit(name).alias("fault"), "observed")
 
     repeated = silver.groupBy("transaction_id").count().where(F.col("count") > 1)
-    known = checked_broadcast(use_table.select(F.col("code").alias("uso_codigo")).where(F.col("uso_codigo").isNotNull())
-                              .distinct())
+    known = use_table.select(F.col("code").alias("uso_codigo")).where(F.col("uso_codigo").isNotNull()).distinct()
     unknown_use = silver.where(F.col("uso_codigo").isNotNull()).join(known, "uso_codigo", "left_anti")
     kept = F.array(*[F.lit(h) for h in config.KEPT_HEADERS])
     missing = (sheet_headers.where(is_loadable_sheet(F.col("sheet_name")))
@@ -274,6 +271,12 @@ def monthly_summary_deduplicated(silver: DataFrame, deduped_monthly: DataFrame)
         "avg_price_per_m2", (F.col("_silver_rows") - F.col("transaction_count")).alias("removed_rows"))
 
 
+def decimal_text(value: F.Column) -> F.Column:
+    """A number in plain decimal digits, never with an exponent, without trailing zeros."""
+    text = value.cast("decimal(38,10)").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, "(\\.[0-9]*?)0+$", "$1"), "\\.$", "")
+
+
 def reconcile_gold_to_silver(silver_grains: dict[str, DataFrame], gold_grains: dict[str, DataFrame],
                              keys: dict[str, list[str]], metrics: dict[str, list[str]]) -> DataFrame:
     """Differences between Gold recomputed from Silver and Gold as written.
@@ -302,16 +305,16 @@ def reconcile_gold_to_silver(silver_grains: dict[str, DataFrame], gold_grains: d
                        | (s.isNotNull() & g.isNotNull() & ~close))
             parts.append(joined.where(differs).select(
                 F.lit(grain).alias("grain"), grain_key.alias("grain_key"), F.lit(m).alias("metric"),
-                s.cast("string").alias("silver_value"), g.cast("string").alias("gold_value")))
+                decimal_text(s).alias("silver_value"), decimal_text(g).alias("gold_value")))
     return union_all(parts)
 
 
 def reconcile_layers(silver: DataFrame, monthly: DataFrame, ranking: DataFrame, unit_price: DataFrame) -> DataFrame:
     """Recompute counts and medians at the three Gold grains from Silver and list differences."""
     placeholder_time = "1970-01-01 00:00:00"
-    fresh_monthly = gold.build_monthly_summary(silver, placeholder_time, "hash")
-    fresh_ranking = gold.segment_month_summary(silver, strategy="hash")
-    fresh_unit = gold.build_unit_price_summary(silver, placeholder_time, "hash")
+    fresh_monthly = gold.build_monthly_summary(silver, placeholder_time)
+    fresh_ranking = gold.segment_month_summary(silver)
+    fresh_unit = gold.build_unit_price_summary(silver, placeholder_time)
     return reconcile_gold_to_silver(
         {"monthly": fresh_monthly, "ranking": fresh_ranking, "unit_price": fresh_unit},
         {"monthly": monthly, "ranking": ranking, "unit_price": unit_price},

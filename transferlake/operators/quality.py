@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transferlake import config
-from transferlake.session import checked_broadcast, run_timestamp
+from transferlake.session import run_timestamp
 
 RESULT_COLUMNS = ["table_name", "check_name", "observed", "status"]
 
@@ -102,7 +102,7 @@ def check_raw_transfers(raw: DataFrame, now) -> DataFrame:
 
 
 def _unknown_codes(silver: DataFrame, code_col: str, codes: DataFrame) -> DataFrame:
-    known = checked_broadcast(codes.select(F.col("code").alias(code_col)).where(F.col(code_col).isNotNull()).distinct())
+    known = codes.select(F.col("code").alias(code_col)).where(F.col(code_col).isNotNull()).distinct()
     return silver.where(F.col(code_col).isNotNull()).join(known, code_col, "left_anti")
 
 
@@ -133,7 +133,7 @@ def check_silver_transactions(silver: DataFrame, use_table: DataFrame, standard_
 
 
 def _months_missing(child: DataFrame, monthly: DataFrame) -> DataFrame:
-    months = checked_broadcast(monthly.select("month_year").where(F.col("month_year").isNotNull()).distinct())
+    months = monthly.select("month_year").where(F.col("month_year").isNotNull()).distinct()
     return child.where(F.col("month_year").isNotNull()).join(months, "month_year", "left_anti")
 
 

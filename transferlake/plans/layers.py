@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transferlake.operators import conform, gold, load, medians
+from transferlake.operators import conform, gold, load
 from transferlake.session import checkpoint_root
 from transferlake.sources.tables import Inputs
 
@@ -36,31 +36,15 @@ class Layers:
     inputs: Inputs
     run_time: str = DEFAULT_RUN_TIME
     name_mode: str = "partial"
-    median_strategy: str | None = None
     materialize: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, **kw) -> "Layers":
         return cls(Inputs.read(spark, tables_dir), **kw)
 
-    @cached_property
-    def strategy(self) -> str | None:
-        """Median strategy for the Gold builds.
-
-        No group can hold more rows than the delivered sheet rows, so when
-        that count is under the hash strategy's limit the groups are proven
-        small and no probe of group sizes is needed.
-        """
-        if self.median_strategy:
-            return self.median_strategy
-        spark = self.inputs.transfer_rows.sparkSession
-        limit = int(spark.conf.get(medians.MAX_GROUP_CONF, str(medians.DEFAULT_MAX_GROUP_ROWS)))
-        return "hash" if self.inputs.rows("transfer_rows") <= limit else None
-
     @cached_property
     def raw(self) -> DataFrame:
-        return load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time,
-                                         self.inputs.rows("sheet_headers"))
+        return load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -68,7 +52,7 @@ class Layers:
         # the loaded rows without the all-cells test and the scan keeps only
         # the columns a query needs.
         rows = load.load_transfer_sheets(self.inputs.transfer_rows, self.inputs.sheet_headers, self.run_time,
-                                         self.inputs.rows("sheet_headers"), skip_blank=False)
+                                         skip_blank=False)
         return conform.type_transfers(rows)
 
     @cached_property
@@ -91,12 +75,7 @@ class Layers:
     @cached_property
     def silver(self) -> DataFrame:
         return conform.enrich_transfers(self.typed, self.postal_names, self.use_table, self.standard_table,
-                                        self.run_time, self.name_mode, self.name_map,
-                                        {"postal": self.inputs.rows("postal_codes"),
-                                         "use": self.inputs.rows("use_codes"),
-                                         "standard": self.inputs.rows("standard_codes"),
-                                         "names": self.inputs.rows("transfer_rows")
-                                         + self.inputs.rows("postal_codes") + 1})
+                                        self.run_time, self.name_mode, self.name_map)
 
     @cached_property
     def use_table(self) -> DataFrame:
@@ -126,15 +105,15 @@ class Layers:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return self._kept(gold.build_monthly_summary(self.silver_kept, self.run_time, self.strategy))
+        return self._kept(gold.build_monthly_summary(self.silver_kept, self.run_time))
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return self._kept(gold.build_neighborhood_ranking(self.silver_kept, self.run_time, self.strategy))
+        return self._kept(gold.build_neighborhood_ranking(self.silver_kept, self.run_time))
 
     @cached_property
     def unit_price(self) -> DataFrame:
-        return self._kept(gold.build_unit_price_summary(self.silver_kept, self.run_time, self.strategy))
+        return self._kept(gold.build_unit_price_summary(self.silver_kept, self.run_time))
 
 
 def publish_views(lay: Layers, prefix: str = "") -> list[str]:

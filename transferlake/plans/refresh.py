@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlake.operators import conform, gold, profile, quality
+from transferlake.operators import conform, gold, load, profile, quality
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, DEFAULT_RUN_TIME, Layers
 from transferlake.session import apply_settings, checkpoint_root
 from transferlake.sources.tables import Inputs
@@ -54,6 +54,8 @@ def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time:
     apply_settings(spark)
     lay = Layers(inputs, run_time=run_time, name_mode=name_mode)
     run_id = new_run_id(run_time)
+    if load.latest_deliveries(inputs.sheet_headers).isEmpty():
+        raise ValueError("no month sheet was delivered")
     warn_missing_headers(inputs.sheet_headers)
     raw = warehouse.write(run_id, "raw", lay.raw, ["source_sheet"])
     postal = warehouse.write(run_id, "postal_lookup", lay.postal_lookup)
@@ -73,10 +75,9 @@ def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time:
     name_map = conform.canonical_names(conform.name_candidates(raw.select("bairro"), names), name_mode)
     silver_plan = conform.enrich_transfers(conform.type_transfers(raw), names, use, std, run_time, name_mode, name_map)
     silver = warehouse.write(run_id, "silver", silver_plan, ["month_year"])
-    strategy = lay.strategy
-    monthly = warehouse.write(run_id, "gold_monthly", gold.build_monthly_summary(silver, run_time, strategy))
-    ranking = warehouse.write(run_id, "gold_ranking", gold.build_neighborhood_ranking(silver, run_time, strategy))
-    unit_price = warehouse.write(run_id, "gold_unit_price", gold.build_unit_price_summary(silver, run_time, strategy))
+    monthly = warehouse.write(run_id, "gold_monthly", gold.build_monthly_summary(silver, run_time))
+    ranking = warehouse.write(run_id, "gold_ranking", gold.build_neighborhood_ranking(silver, run_time))
+    unit_price = warehouse.write(run_id, "gold_unit_price", gold.build_unit_price_summary(silver, run_time))
 
     results += [quality.check_silver_transactions(silver, use, std),
                 quality.check_gold_tables(monthly, ranking, unit_price),

@@ -294,7 +294,7 @@ def monthly_summary_deduplicated(spark: SparkSession, tables_dir: str) -> DataFr
     """The monthly summary after removing repeated ids."""
     lay = layers(spark, tables_dir)
     deduped = profile.dedupe_silver_transactions(lay.silver)
-    return profile.monthly_summary_deduplicated(lay.silver, gold.build_monthly_summary(deduped, lay.run_time, lay.strategy))
+    return profile.monthly_summary_deduplicated(lay.silver, gold.build_monthly_summary(deduped, lay.run_time))
 
 
 def approx_neighborhood_medians(spark: SparkSession, tables_dir: str) -> DataFrame:

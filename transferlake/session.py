@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, ANSI arithmetic (errors are
@@ -22,10 +22,6 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Largest row count a side may have to be broadcast.
-BROADCAST_ROW_LIMIT_CONF = "transferlake.broadcast.maxRows"
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "transferlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -70,54 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(DEFAULT_BROADCAST_ROW_LIMIT)))
-
-
-def fits_broadcast(df: DataFrame, limit: int | None = None, bound: int | None = None) -> bool:
-    """Whether ``df`` may be broadcast: its known row bound or its counted rows are within the limit."""
-    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
-    if bound is not None and bound <= limit:
-        return True
-    return df.limit(limit + 1).count() <= limit
-
-
-def checked_broadcast(df: DataFrame, limit: int | None = None, bound: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when its row count is at most ``limit``.
-
-    ``bound`` is a known upper bound on the rows (for example the row
-    count of the table it was derived from); when it is within the limit
-    no count is needed. Above the limit the frame is returned unchanged
-    and the join shuffles (with adaptive skew splitting) instead.
-    """
-    spark = df.sparkSession
-    limit = broadcast_row_limit(spark) if limit is None else limit
-    if bound is not None and bound <= limit:
-        return F.broadcast(df)
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
-
-
-def spread_for_cpu(df: DataFrame, keys: list[str] | None = None, source: DataFrame | None = None) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy row expressions.
-
-    A few large input files can yield fewer partitions than cores; then
-    a repartition pays for itself. With ``keys`` that identify a row the
-    rows are hash-partitioned on them (balanced, and deterministic on
-    retry without a sort); otherwise round-robin. Inputs that already
-    have enough partitions are left alone, so no shuffle is added at scale.
-    ``source`` is the file scan ``df`` derives from: each of its files is at
-    least one input partition, so enough files means enough partitions
-    (the file list is known without planning the query).
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if source is not None and len(source.inputFiles()) >= parallelism:
-        return df
-    if source is None and df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
-
-
 def run_timestamp(value) -> F.Column:
     """A run time as a TIMESTAMP literal, read in the session time zone (UTC)."""
     return F.to_timestamp(F.lit(str(value)))
