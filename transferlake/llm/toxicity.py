@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ EVIDENCE = (*(f"word{k}" for k in range(1, STRONGEST + 1)), "word", "window", "w
 
 
 def lower_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for first, data, offsets in text_pieces(column, 4 << 20):
+    for first, data, offsets in text_pieces(column, 1 << 20):
         yield first, LOWER[data], offsets
 
 
@@ -83,13 +82,15 @@ def _count_grams(with_class: bool):
     return run
 
 
-def _shared_backoff(grams: np.ndarray, middle: pd.DataFrame, low: pd.DataFrame) -> np.ndarray:
+def _shared_backoff(grams: np.ndarray, middle: dict[str, np.ndarray], low: dict[str, np.ndarray]) -> np.ndarray:
     """Chance of each gram's last byte after the bytes before it, by continuation counts of the whole collection."""
-    def level(table: pd.DataFrame, order: int, below: np.ndarray) -> np.ndarray:
+    def level(table: dict[str, np.ndarray], order: int, below: np.ndarray) -> np.ndarray:
+        if not len(table["key"]):
+            return below
         key = grams & U64((1 << 8 * order) - 1)
-        at = np.minimum(np.searchsorted(table["key"].to_numpy(), key), len(table) - 1)
-        hit = table["key"].to_numpy()[at] == key
-        n, total, kinds = (np.where(hit, table[c].to_numpy()[at], d) for c, d in (("n", 0), ("total", 1), ("kinds", 1)))
+        at = np.minimum(np.searchsorted(table["key"], key), len(table["key"]) - 1)
+        hit = table["key"][at] == key
+        n, total, kinds = (np.where(hit, table[c][at], d) for c, d in (("n", 0), ("total", 1), ("kinds", 1)))
         share = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds * below) / total
         return np.where(hit, share, below)
 
@@ -99,15 +100,13 @@ def _shared_backoff(grams: np.ndarray, middle: pd.DataFrame, low: pd.DataFrame)
 class TwoModels:
     """Log-likelihood ratios, toxic to ordinary, of every gram and of grams new to a known context."""
 
-    def __init__(self, counts: pd.DataFrame, middle: pd.DataFrame, low: pd.DataFrame):
-        wide = counts.pivot_table(index="gram", columns="toxic", values="n", fill_value=0, aggfunc="sum")
-        self.grams = wide.index.to_numpy()
+    def __init__(self, counts: dict[str, np.ndarray], middle: dict[str, np.ndarray], low: dict[str, np.ndarray]):
+        self.grams = counts["key"]
         context = self.grams >> U64(8)
         self.contexts, place = np.unique(context, return_inverse=True)
         below = _shared_backoff(self.grams, middle, low)
         self.of_gram, self.of_context = np.zeros(len(self.grams)), np.zeros(len(self.contexts))
-        for value, sign in ((1, 1.0), (0, -1.0)):
-            n = wide[value].to_numpy(dtype=float) if value in wide else np.zeros(len(wide))
+        for n, sign in ((counts["toxic"], 1.0), (counts["ordinary"], -1.0)):
             total = np.bincount(place, weights=n, minlength=len(self.contexts))
             kinds = np.bincount(place, weights=n > 0, minlength=len(self.contexts))
             backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
@@ -162,6 +161,13 @@ def _evidence_rows(model):
     return run
 
 
+def sorted_columns(table: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a table of bounded size, by key; keys are packed bytes."""
+    columns = table.toArrow()
+    order = np.argsort(columns["key"].to_numpy())
+    return {c: columns[c].to_numpy()[order].astype(np.uint64 if c == "key" else np.float64) for c in columns.column_names}
+
+
 def continuation_counts(grams: DataFrame, order: int) -> DataFrame:
     """How many different bytes stand before each gram of ``order`` bytes, and the sums over grams of one context."""
     key = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
@@ -193,14 +199,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = stored(texts.join(F.broadcast(chosen), F.col("id") == F.col("doc_id")).select("id", "text", "toxic"))
     tuning = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     counts = stored(known.where(~tuning).mapInArrow(_count_grams(True), "gram long, toxic int, n long")
-                    .groupBy("gram", "toxic").agg(F.sum("n").alias("n")))
+                    .groupBy("gram").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
+                                         F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")))
     everywhere = stored(texts.mapInArrow(_count_grams(False), "gram long").distinct())
     needed = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("key")).distinct()
-    middle = continuation_counts(everywhere, ORDER - 1).join(needed, "key", "left_semi").toPandas()
+    middle = continuation_counts(everywhere, ORDER - 1).join(needed, "key", "left_semi")
     short = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * LOW_ORDER) - 1)).alias("key")).distinct()
-    low = continuation_counts(everywhere, LOW_ORDER).join(short, "key", "left_semi").toPandas()
-    tables = [t.astype({c: np.uint64 for c in ("key", "gram") if c in t}) for t in (counts.toPandas(), middle, low)]
-    model = spark.sparkContext.broadcast(TwoModels(tables[0], *[t.sort_values("key") for t in tables[1:]]))
+    low = continuation_counts(everywhere, LOW_ORDER).join(short, "key", "left_semi")
+    model = spark.sparkContext.broadcast(TwoModels(*[
+        sorted_columns(t) for t in (counts.withColumnRenamed("gram", "key"), middle, low)]))
 
     shape = "id long, " + ", ".join(f"{c} double" for c in EVIDENCE)
     tuned = known.where(tuning).mapInArrow(_evidence_rows(model), shape).join(F.broadcast(chosen), F.col("id") == F.col("doc_id"))
