@@ -107,6 +107,11 @@ def test_field_carries_a_label_to_other_spellings(spark):
     assert chance[1].argmax() == 4 and chance[1, 4] > 0.9 and chance[2].argmax() == 0
 
 
+def test_texts_without_digits_hold_no_personal_data(spark):
+    found = personal_data.find_personal_data(frame(spark, ["no such word here", "", None])).collect()
+    assert [r.spans for r in found] == [[], [], []]
+
+
 def test_benchmark_items_are_found(spark):
     item = " ".join(f"word{k}" for k in range(40))
     edited = " ".join(f"word{k}" if k != 1 else "new" for k in range(40))

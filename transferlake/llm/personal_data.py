@@ -120,7 +120,7 @@ class Fields:
                         far.append((last_like[plain], node))
                     last_like[plain] = node
                 before = end
-        self.shapes = np.array(shapes, dtype=float).reshape(len(shapes), -1)
+        self.shapes = np.array(shapes, dtype=float).reshape(-1, len(shape("")))
         self.labels = np.array(labels, dtype=np.int64)
         self.edges = [np.array(e, dtype=np.int64).reshape(-1, 2) for e in (near, far)]
 
@@ -148,8 +148,8 @@ def fit_field(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 30
 
 def marginals(fields: Fields, weights: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Label chances of all nodes by loopy belief propagation; what the patterns found stays fixed."""
-    shapes = fields.shapes.shape[1] if len(fields.shapes) else 0
-    own = fields.shapes @ weights[:shapes] if shapes else np.zeros((0, LABELS))
+    shapes = fields.shapes.shape[1]
+    own = fields.shapes @ weights[:shapes]
     known = fields.labels > 0
     own[known] = -50.0
     own[known, fields.labels[known]] = 50.0
