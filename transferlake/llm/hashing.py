@@ -28,7 +28,7 @@ LOWER[65:91] += 32
 
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.int64).astype(U64) * U64(2) + U64(1)
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 @lru_cache(maxsize=4)
