@@ -58,6 +58,7 @@ CASES = [
     ("known_fault_profile", report_sql.KNOWN_FAULTS_SQL),
     ("load_audit", report_sql.LOAD_AUDIT_SQL),
     ("neighborhood_use_mix", report_sql.NEIGHBORHOOD_USE_MIX_SQL),
+    ("resale_appreciation", report_sql.RESALE_APPRECIATION_SQL),
 ]
 
 

@@ -623,3 +623,20 @@ SELECT bairro_normalized, month_year, uso_desc, transaction_count,
        transaction_count / sum(transaction_count) OVER (PARTITION BY bairro_normalized, month_year) AS use_share,
        kpi_median_price_per_m2
 FROM unit_price""")
+
+RESALE_APPRECIATION_SQL = f"""
+WITH sales AS (
+    SELECT regexp_replace(sql_cadastro, '[^0-9]', '', 'g') AS property, data_transacao,
+           min(valor_transacao)::DOUBLE AS amount, min(bairro_normalized) AS bairro_normalized
+    FROM ({SILVER_TRANSACTIONS_SQL})
+    WHERE proporcao_transmitida_pct = 100 AND regexp_matches(sql_cadastro, '[0-9]')
+    GROUP BY 1, 2
+    HAVING count(DISTINCT valor_transacao) = 1
+), pairs AS (
+    SELECT bairro_normalized, data_transacao, amount, lag(amount) OVER w AS before, lag(data_transacao) OVER w AS day_before
+    FROM sales WINDOW w AS (PARTITION BY property ORDER BY data_transacao)
+)
+SELECT bairro_normalized, count(*) AS resale_pairs, median((amount / before - 1) * 100) AS median_change_pct,
+       median(date_diff('day', day_before, data_transacao)::DOUBLE) AS median_days_between
+FROM pairs WHERE day_before IS NOT NULL GROUP BY 1
+"""

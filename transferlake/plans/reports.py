@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake import config
-from transferlake.operators import conform, explore, gold, load, profile, quality
+from transferlake.operators import conform, explore, gold, load, profile, quality, resale
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, Layers
 
 
@@ -327,3 +327,8 @@ def reconcile_gold_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighborhood_use_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each use's share of a neighborhood's priced transactions per month."""
     return explore.neighborhood_use_mix(layers(spark, tables_dir).unit_price)
+
+
+def resale_appreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appreciation per neighborhood, from properties sold more than once."""
+    return resale.resale_appreciation(layers(spark, tables_dir).silver)
