@@ -37,8 +37,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document of smallest id."""
-    return without(docs, group_near_duplicates(docs).where("component_id <> doc_id"))
+    """Of each group of documents that share 80% of their five-word n-grams, keep the one of smallest id."""
+    return without(docs, group_near_duplicates(docs, size=5, percent=80).where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,8 +55,16 @@ def test_pipeline_stages_take_effect(spark, mid_dir):
         assert docs.columns == columns
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] > 0.7 * sizes[0]
-    groups = near_duplicates.group_near_duplicates(docs)
-    assert groups.where("component_id <> doc_id").count() == 0
+    for limits in ({}, {"size": 5, "percent": 80}):
+        groups = near_duplicates.group_near_duplicates(docs, **limits)
+        assert groups.where("component_id <> doc_id").count() == 0
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, mid_dir)
     assert mix.where("size(filter(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), x -> x <> '')) <> n_words").count() == 0
     assert mix.groupBy("doc_id").count().where("count > 3").count() == 0
+
+
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
+    base = " ".join(f"word{k}" for k in range(100))
+    longer = [base + "".join(f" new{n}x{k}" for k in range(n)) for n in (22, 40)]
+    kept = corpus_pipeline.keep_one_per_group(spark, frame(spark, [base, *longer]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
