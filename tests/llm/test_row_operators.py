@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_texts, words
 from transferlake.llm import decontamination, personal_data, quality_rules, site_lines, source_mix
@@ -45,6 +46,16 @@ def test_site_boilerplate(spark):
     assert got[3]["key"] == "k" and len(got) == len(pages)
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    line = lambda page, k: " ".join(f"w{page}x{k}x{i}" for i in range(8))
+    copies = [[line("base", k) if k != n % 10 else line(f"edit{n}", k) for k in range(10)] for n in range(20)]
+    others = [[line(n, k) for k in range(4)] for n in range(40)]
+    pages = ["\n".join(["Home | About us", *x]) for x in copies + others]
+    docs = frame(spark, pages).withColumn("source", F.lit("site"))
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs).collect()}
+    assert got == {k: "\n".join(x) for k, x in enumerate(copies + others)}
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     texts = [t for k, t in enumerate(odd_texts() * 3)]
     run = lambda: sorted(source_mix.mix_sources(frame(spark, texts), (3, 1, 2), block_words=4, shard_docs=30).collect())

@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlake.llm.columns import SPACE, quoted
+from transferlake.llm.columns import SPACE, bind, quoted, words_of
 from transferlake.llm.storage import stored
 
 
+SKETCH = 32  # shingles kept of each page
+ALIKE = 0.75  # share of them that near copies have in common at least
+PAGE = 1 << 30  # one page, in the whole-number shares that near copies of it get
+
+
+def page_sketch(site: Column, text: Column) -> Column:
+    """The smallest hashes among those of a page's runs of four words; near copies share most of them."""
+    shingles = bind(words_of(text), lambda words: F.transform(
+        words, lambda x, i: F.xxhash64(x, *[F.get(words, i + k) for k in (1, 2, 3)])))
+    return F.transform(F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH), lambda x: F.xxhash64(site, x))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """(page, copies): how many pages share ``ALIKE`` of a page's sketch, for pages with near copies."""
+    tokens = pages.select("page", F.ceil(ALIKE * F.size("sketch")).cast("int").alias("enough"), F.explode("sketch").alias("token"))
+    shared = stored(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
+    return (tokens.join(shared, "token").groupBy("page", "enough").agg(F.sort_array(F.collect_list("n"), asc=False).alias("counts"))
+            .where(F.size("counts") >= F.col("enough"))
+            .select("page", F.get("counts", F.col("enough") - 1).alias("copies")))
+
+
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
     """(site, lines): hashes of the lines found on more than ``ratio`` of a site's pages."""
-    pages = docs.select(
-        F.col(quoted(site_col)).alias("site"),
-        F.xxhash64(quoted(text_col)).alias("page"),
-        F.array_distinct(F.transform(F.split(quoted(text_col), "\n"), lambda x: F.xxhash64(x))).alias("lines"))
-    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("total"))
-    counts = (pages.select("site", "page", F.explode("lines").alias("line"))
-              .groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
-              .where(F.col("pages") >= min_pages))
+    site, text = F.col(quoted(site_col)), F.col(quoted(text_col))
+    pages = stored(docs.where(text.isNotNull()).select(
+        site.alias("site"), F.xxhash64(site, text).alias("page"), page_sketch(site, text).alias("sketch"),
+        F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x))).alias("lines")).dropDuplicates(["page"]))
+    shares = stored(pages.join(near_copies(pages), "page", "left").select(
+        "site", "lines", F.coalesce(F.floor(PAGE / F.col("copies")), F.lit(PAGE)).cast("long").alias("share")))
+    totals = shares.groupBy("site").agg(F.sum("share").alias("total"))
+    counts = (shares.select("site", "share", F.explode("lines").alias("line"))
+              .groupBy("site", "line").agg(F.sum("share").alias("pages"))
+              .where(F.col("pages") >= min_pages * PAGE))
     return (counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
             .where(F.col("pages") > ratio * F.col("total"))
             .groupBy("c.site").agg(F.collect_list("line").alias("lines")))
@@ -29,9 +52,10 @@ def drop_site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: s
     """Drop the lines found on more than ``ratio`` of their site's pages.
 
     A site is what ``site_col`` names; rows where it is null form one site.
-    Copies of a page count once, so that a page delivered many times doesn't
-    turn its own content into boilerplate. A line must be on ``min_pages``
-    pages at least. Blank lines always stay.
+    Copies and near copies of a page count as about one page together, so that
+    a page delivered many times, also with small edits, doesn't turn its own
+    content into boilerplate. A line must be on ``min_pages`` pages at least.
+    Blank lines always stay.
 
     Returns the rows of ``docs`` with the remaining lines in ``text_col``, and
     ``n_lines`` and ``n_removed``, which replace columns of those names. A
