@@ -109,6 +109,9 @@ def test_field_carries_a_label_to_other_spellings(spark):
     found = personal_data.find_personal_data(frame(spark, [*texts, None, ""])).collect()
     spans = {r.doc_id: r.spans for r in found}
     assert all([s.by_pattern for s in spans[k]][:1] == [True] for k in range(60)) and spans[60] == spans[61] == []
+    for k, text in enumerate(texts):
+        assert [(s.kind, text[s.start:s.end], s.by_pattern) for s in spans[k]] == [
+            ("phone", f"+4930{k + 1000:07d}", True), ("phone", f"4930{k + 1000:07d}", False)]
     fields = personal_data.Fields(texts[:1], [personal_data.pattern_spans(texts[0])])
     width = fields.shapes.shape[1]
     weights = np.zeros((width + 2 * personal_data.LABELS, personal_data.LABELS))
@@ -118,6 +121,18 @@ def test_field_carries_a_label_to_other_spellings(spark):
     assert chance[1].argmax() == 4 and chance[1, 4] > 0.9 and chance[2].argmax() == 0
 
 
+def test_numbers_in_groups_are_found_by_their_other_spelling(spark):
+    # Made-up phone, card and order numbers; no pattern finds a phone number without its plus sign or double spaces.
+    texts = [f"order 77{k:04d}0{k:04d} for 351 91 {k} 678, call +35191{k}678, " + f"or 351 91 {k} 678 then " * 20 for k in range(300, 340)]
+    texts += ["card 4111111111111111 or 4111  1111  1111  1111 in 2020", "order 35191999678 or 351 91 999 678"]
+    found = personal_data.find_personal_data(frame(spark, texts)).collect()
+    spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end], s.by_pattern) for s in r.spans] for r in found}
+    for k in range(40):
+        other = ("phone", f"351 91 {k + 300} 678", False)
+        assert spans[k] == [other, ("phone", f"+35191{k + 300}678", True), *[other] * 20]
+    assert spans[40] == [("card", "4111111111111111", True), ("card", "4111  1111  1111  1111", False)] and spans[41] == []
+
+
 def test_texts_without_digits_hold_no_personal_data(spark):
     found = personal_data.find_personal_data(frame(spark, ["no such word here", "", None])).collect()
     assert [r.spans for r in found] == [[], [], []]

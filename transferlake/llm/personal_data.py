@@ -4,7 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. The
 random field then labels the other words that hold digits or an @: its
 factors tie a word to its shape, to the candidate next to it, and to distant
 words of the same characters, so that a number found in one spelling is also
-found where the patterns miss it. It is trained on what the patterns find.
+found where the patterns miss it. A number written in several groups counts as
+one word. The field is trained on what the patterns find; other spellings of a
+found number are left out there, as the patterns say nothing about them.
 """
 
 from __future__ import annotations
@@ -30,12 +32,16 @@ IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SPACE = re.compile(r"[\x20\x09-\x0D]")
+SPACES = re.compile(r"[\x20\x09-\x0D]+")
 SIGNS = re.compile(r"[0-9@]")
 PLAIN = re.compile(r"[^0-9A-Za-z@]+")
 EDGE = "\"'()[]{}<>.,;:!?|*#$%&"
 
 MIN_LINKED = 7  # shorter words recur by chance
 SURE = 0.9
+SAME = 12.0  # pull of equal characters towards equal labels, before training
+SETTLED = 1e-3
+MOST_ROUNDS = 1000  # for messages that swing for ever
 
 
 def luhn(digits: str) -> bool:
@@ -95,64 +101,116 @@ def shape(word: str) -> list[float]:
             digits < 0.5 * len(word), *(size == k for k in range(6))]
 
 
+def plain(word: str) -> str:
+    """The letters, digits and @ of a word, which its other spellings share."""
+    return PLAIN.sub("", word).lower()
+
+
+def whole_words(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
+    """(start, end, label, characters) of the candidate words.
+
+    The words of one pattern's find are joined, and so are neighbouring words
+    that together have the characters of a card or phone number found elsewhere.
+    """
+    finds = []
+    for span in found:
+        if not finds or span[0] >= finds[-1][2]:
+            finds.append(span)
+    numbers = {plain(text[s:e]) for s, kind, e in finds if kind > 1}
+    longest = max(map(len, numbers), default=0)
+    words, out, i, k = candidate_words(text), [], 0, 0
+    while i < len(words):
+        start, first = words[i][0], k
+        while k < len(finds) and finds[k][0] < words[i][1]:
+            s, kind, e = finds[k]
+            while i + 1 < len(words) and words[i + 1][0] < e:
+                i += 1
+            out.append((start, words[i][1], kind + 1, plain(text[s:e])))
+            k += 1
+        if k == first:
+            limit = finds[k][0] if k < len(finds) else len(text)
+            characters, last = plain(text[start:words[i][1]]), i
+            joined = characters
+            while (joined not in numbers and len(joined) < longest and last + 1 < len(words) and words[last + 1][1] <= limit
+                   and SPACES.fullmatch(text, words[last][1], words[last + 1][0])):
+                last += 1
+                joined += plain(text[slice(*words[last])])
+            if joined in numbers:
+                characters, i = joined, last
+            out.append((start, words[i][1], 0, characters))
+        i += 1
+    return out
+
+
 class Fields:
-    """The random fields of several documents: nodes, their pattern labels, and both kinds of edges."""
+    """The random fields of several documents: nodes, their pattern labels, and both kinds of edges.
+
+    ``open`` marks the words that no pattern finds though they have the characters of a find.
+    """
 
     def __init__(self, texts: list[str], spans: list[list[tuple[int, int, int]]]):
-        self.place, shapes, labels, near, far = [], [], [], [], []
+        self.place, shapes, labels, near, far, unsure = [], [], [], [], [], []
         for d, (text, found) in enumerate(zip(texts, spans)):
-            last_like, before, k = {}, -2, 0
-            for start, end in candidate_words(text):
+            alike, before = {}, -2
+            for start, end, label, characters in whole_words(text, found):
                 node = len(self.place)
-                while k < len(found) and found[k][2] <= start:
-                    k += 1
-                labels.append(found[k][1] + 1 if k < len(found) and found[k][0] < end else 0)
+                labels.append(label)
                 left = start + len(text[start:end]) - len(text[start:end].lstrip(EDGE))
                 right = max(left, end - len(text[start:end]) + len(text[start:end].rstrip(EDGE)))
-                word = text[left:right]
                 self.place.append((d, left, right))
-                shapes.append(shape(word))
+                shapes.append(shape(text[left:right]))
                 if start - before == 1:
                     near.append((node - 1, node))
-                plain = PLAIN.sub("", word).lower()
-                if len(plain) >= MIN_LINKED:
-                    if plain in last_like:
-                        far.append((last_like[plain], node))
-                    last_like[plain] = node
+                if len(characters) >= MIN_LINKED:
+                    alike.setdefault(characters, ([], []))[label > 0].append(node)
                 before = end
+            for others, finds in alike.values():
+                # Each other spelling is tied to a find itself, so that distance doesn't weaken the tie.
+                far += zip(finds, finds[1:])
+                far += [(finds[0], node) for node in others] if finds else zip(others, others[1:])
+                unsure += others if finds else []
         self.shapes = np.array(shapes, dtype=float).reshape(-1, len(shape("")))
         self.labels = np.array(labels, dtype=np.int64)
+        self.open = np.zeros(len(labels), dtype=bool)
+        self.open[unsure] = True
         self.edges = [np.array(e, dtype=np.int64).reshape(-1, 2) for e in (near, far)]
 
-    def neighbours(self) -> np.ndarray:
-        """Per node, how many neighbours of each edge kind have each label."""
+    def examples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shape, and neighbours of each edge kind and label, of the words whose label is known; and these labels."""
         out = np.zeros((len(self.labels), 2, LABELS))
         for kind, e in enumerate(self.edges):
+            e = e[~self.open[e].any(1)]
             for a, b in ((0, 1), (1, 0)):
                 np.add.at(out, (e[:, a], kind, self.labels[e[:, b]]), 1)
-        return out.reshape(len(out), -1)
+        return np.concatenate([self.shapes, out.reshape(-1, 2 * LABELS)], axis=1)[~self.open], self.labels[~self.open]
 
 
 def fit_field(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 300) -> np.ndarray:
-    """Factor weights that maximise the pseudo-likelihood: each label given its word's shape and its neighbours' labels."""
-    w, velocity = np.zeros((x.shape[1], LABELS)), 0.0
+    """Factor weights that maximise the pseudo-likelihood: each label given its word's shape and its neighbours' labels.
+
+    They start from, and are drawn to, equal labels for equal characters: the
+    patterns find few numbers twice, too few to learn that tie from alone.
+    """
+    start, velocity = np.zeros((x.shape[1], LABELS)), 0.0
+    start[-LABELS:] = SAME * np.eye(LABELS)
+    w = start.copy()
     truth = np.eye(LABELS)[y]
     for _ in range(steps):
         z = x @ w
         p = np.exp(z - z.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
-        velocity = 0.9 * velocity - 0.2 * (x.T @ (p - truth) / max(1, len(y)) + ridge * w)
+        velocity = 0.9 * velocity - 0.2 * (x.T @ (p - truth) / max(1, len(y)) + ridge * (w - start))
         w += velocity
     return w
 
 
-def marginals(fields: Fields, weights: np.ndarray, rounds: int = 12) -> np.ndarray:
+def marginals(fields: Fields, weights: np.ndarray) -> np.ndarray:
     """Label chances of all nodes by loopy belief propagation; what the patterns found stays fixed."""
     shapes = fields.shapes.shape[1]
     own = fields.shapes @ weights[:shapes]
     known = fields.labels > 0
-    own[known] = -50.0
-    own[known, fields.labels[known]] = 50.0
+    own[known] = -1e9  # beyond what any number of messages adds up to
+    own[known, fields.labels[known]] = 0.0
     ties = weights[shapes:].reshape(2, LABELS, LABELS)
     sources, targets, factors = [], [], []
     for kind, e in enumerate(fields.edges):
@@ -167,13 +225,16 @@ def marginals(fields: Fields, weights: np.ndarray, rounds: int = 12) -> np.ndarr
                            2 * sizes[0] + np.arange(sizes[1]) + sizes[1], 2 * sizes[0] + np.arange(sizes[1])])
     messages = np.zeros((len(source), LABELS))
     belief = own
-    for _ in range(rounds if len(source) else 0):
+    for _ in range(MOST_ROUNDS if len(source) else 0):
         out = belief[source] - messages[back]
         out = np.exp(out - out.max(1, keepdims=True))
         sent = np.log(np.einsum("es,est->et", out, factor) + 1e-30)
-        messages = 0.5 * messages + 0.5 * (sent - sent.max(1, keepdims=True))
+        change = 0.5 * (sent - sent.max(1, keepdims=True) - messages)
+        messages = messages + change
         belief = own.copy()
         np.add.at(belief, target, messages)
+        if np.abs(change).max() < SETTLED:
+            break
     chance = np.exp(belief - belief.max(1, keepdims=True)) if len(belief) else belief
     return chance / chance.sum(1, keepdims=True) if len(belief) else chance
 
@@ -187,9 +248,9 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for _, texts in _texts(batch):
             fields = Fields(texts, [pattern_spans(t) for t in texts])
-            if len(fields.labels):
-                x = np.concatenate([fields.shapes, fields.neighbours()], axis=1)
-                yield pa.record_batch({"x": pa.array(list(x), pa.list_(pa.float64())), "label": fields.labels})
+            x, labels = fields.examples()
+            if len(labels):
+                yield pa.record_batch({"x": pa.array(list(x), pa.list_(pa.float64())), "label": labels})
 
 
 def _span_rows(weights: np.ndarray):
