@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import frame, odd_texts, words
@@ -67,6 +69,13 @@ def test_near_duplicates_equal_all_pairs_compared(spark):
     assert len(set(root)) < len(texts) - 3
 
 
+def test_counts_of_a_very_long_text_are_whole():
+    text = " ".join(map(str, range(2_300_000)))
+    rows = near_duplicates._profile_rows(4, 85, np.zeros(1 << near_duplicates.FREQUENCY_BITS, dtype=np.int64))
+    profile = next(rows(iter([pa.record_batch({"id": [1], "text": [text]})]))).to_pylist()[0]
+    assert sum(profile["parts"]) == profile["n"] == 2_299_997
+
+
 def test_a_chain_of_links_has_one_root(spark):
     chain = [(k, k + 1) for k in range(40, 80)] + [(5, 90), (90, 7), (7, 7)]
     got = {r["id"]: r["root"] for r in near_duplicates.components(spark.createDataFrame(chain, "a long, b long")).collect()}

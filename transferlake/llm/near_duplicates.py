@@ -70,12 +70,12 @@ def _profile_rows(size: int, percent: int, frequency: np.ndarray):
                 two.append(mix(shingles * U64(3) + U64(1)).sum(dtype=U64) if n else U64(0))
                 length = n + (-percent * n) // 100 + 1 if n else 0
                 prefixes.append(shingles[np.lexsort((shingles, frequency[_bucket(shingles)]))[:length]].view(np.int64))
-                suffixes.append(np.minimum(np.bincount((shingles & U64(SUFFIX_PARTS - 1)).astype(np.int64),
-                                                       minlength=SUFFIX_PARTS), 32767).astype(np.int16))
+                suffixes.append(np.bincount((shingles & U64(SUFFIX_PARTS - 1)).astype(np.int64),
+                                            minlength=SUFFIX_PARTS).astype(np.int32))
             yield pa.record_batch({
-                "id": batch.column("id"), "n": pa.array(sizes, pa.int32()),
+                "id": batch.column("id"), "n": pa.array(sizes, pa.int64()),
                 "one": np.array(one, dtype=U64).view(np.int64), "two": np.array(two, dtype=U64).view(np.int64),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "parts": pa.array(suffixes, pa.list_(pa.int16()))})
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "parts": pa.array(suffixes, pa.list_(pa.int32()))})
 
     return run
 
@@ -134,7 +134,7 @@ class Comparison:
         """The pairs (a, b) that are similar enough."""
         a, b = (self.parts.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("parts").alias(f"parts_{c}"))
                 for c in "ab")
-        most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda s, x: s + x)
+        most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
         pairs = stored(pairs.join(a, "a").join(b, "b")
                        .where((100 + self.percent) * most >= self.percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -168,7 +168,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .limit(1 << FREQUENCY_BITS).collect()):
         frequency[r["bucket"]] = r["n"]
     profiles = stored(texts.mapInArrow(_profile_rows(size, percent, frequency),
-                                       "id long, n int, one long, two long, prefix array<long>, parts array<smallint>"))
+                                       "id long, n long, one long, two long, prefix array<long>, parts array<int>"))
 
     # Equal sets form one class, which its smallest id stands for.
     filled = profiles.where("n > 0 and id is not null")
