@@ -59,6 +59,8 @@ CASES = [
     ("load_audit", report_sql.LOAD_AUDIT_SQL),
     ("neighborhood_use_mix", report_sql.NEIGHBORHOOD_USE_MIX_SQL),
     ("resale_appreciation", report_sql.RESALE_APPRECIATION_SQL),
+    ("appreciation_by_property_type", report_sql.APPRECIATION_BY_PROPERTY_TYPE_SQL),
+    ("figure_revisions", report_sql.FIGURE_REVISIONS_SQL),
 ]
 
 

@@ -227,6 +227,13 @@ def enrich_transfers(typed: DataFrame, names: DataFrame, use_table: DataFrame,
     )
 
 
+def build_silver(raw: DataFrame, postal_names: DataFrame, use_table: DataFrame, standard_table: DataFrame, run_time,
+                 name_mode: str = "partial") -> DataFrame:
+    """Silver from a written raw table; each distinct neighborhood name is cleaned once."""
+    name_map = canonical_names(name_candidates(raw.select("bairro"), postal_names), name_mode)
+    return enrich_transfers(type_transfers(raw), postal_names, use_table, standard_table, run_time, name_mode, name_map)
+
+
 def normalize_neighborhood_names(silver: DataFrame, name_mode: str = "partial") -> DataFrame:
     """Each distinct source name (raw, else postal) with its canonical name and row count.
 

@@ -96,6 +96,20 @@ def load_transfer_sheets(transfer_rows: DataFrame, sheet_headers: DataFrame, run
     return conform_rows(current, run_time, skip_blank)
 
 
+def load_every_delivery(transfer_rows: DataFrame, sheet_headers: DataFrame, skip_blank: bool = True) -> DataFrame:
+    """The rows of every delivery, also of replaced ones, with the drop's time as ``ingested_at``."""
+    listed = transfer_rows.join(deliveries(sheet_headers), ["sheet_name", "dropped_at"], "left_semi")
+    return conform_rows(listed, F.col("dropped_at"), skip_blank)
+
+
+def delivery_periods(sheet_headers: DataFrame) -> DataFrame:
+    """(source_sheet, ingested_at, replaced_at): from when to when each delivery's rows stood in the raw table."""
+    by_sheet = Window.partitionBy("sheet_name").orderBy("dropped_at")
+    return deliveries(sheet_headers).select(
+        F.col("sheet_name").alias("source_sheet"), F.col("dropped_at").alias("ingested_at"),
+        F.lead("dropped_at").over(by_sheet).alias("replaced_at"))
+
+
 def load_audit(transfer_rows: DataFrame, sheet_headers: DataFrame) -> DataFrame:
     """Rows deleted and inserted per (drop, sheet) when drops apply one after another.
 

@@ -21,7 +21,7 @@ from transferlake.sources.tables import Inputs
 CHECKED_SILVER_COLUMNS = [
     "transaction_id", "sql_cadastro", "bairro_raw", "bairro_from_cep", "bairro_normalized", "valor_transacao",
     "data_transacao", "month_year", "source_sheet", "ingested_at", "area_construida_m2", "price_per_m2",
-    "proporcao_transmitida_pct", "acc_iptu", "uso_codigo", "padrao_codigo", "uso_desc",
+    "proporcao_transmitida_pct", "acc_iptu", "uso_codigo", "padrao_codigo", "uso_desc", "uso_categoria", "padrao_categoria",
 ]
 CHECKED_RAW_COLUMNS = ["sql_cadastro", "natureza_transacao", "valor_transacao", "data_transacao", "bairro",
                        "source_sheet", "ingested_at"]
@@ -77,6 +77,13 @@ class Layers:
         return conform.enrich_transfers(self.typed, self.postal_names, self.use_table, self.standard_table,
                                         self.run_time, self.name_mode, self.name_map)
 
+    @cached_property
+    def silver_history(self) -> DataFrame:
+        """Silver rows of every delivery, also of replaced ones, with the drop's time as ``ingested_at``."""
+        rows = load.load_every_delivery(self.inputs.transfer_rows, self.inputs.sheet_headers, skip_blank=False)
+        return conform.enrich_transfers(conform.type_transfers(rows), self.postal_names, self.use_table,
+                                        self.standard_table, self.run_time, self.name_mode, self.name_map)
+
     @cached_property
     def use_table(self) -> DataFrame:
         return conform.code_table(self.inputs.use_codes, "use")
@@ -115,6 +122,10 @@ class Layers:
     def unit_price(self) -> DataFrame:
         return self._kept(gold.build_unit_price_summary(self.silver_kept, self.run_time))
 
+    @cached_property
+    def property_types(self) -> DataFrame:
+        return self._kept(gold.build_property_type_summary(self.silver_kept))
+
 
 def publish_views(lay: Layers, prefix: str = "") -> list[str]:
     """Expose the layers of a load as temporary views for SQL users; returns the view names."""

@@ -20,6 +20,7 @@ from transferlake.plans.layers import DEFAULT_CHECK_TIME, DEFAULT_RUN_TIME, Laye
 from transferlake.session import apply_settings, checkpoint_root
 from transferlake.sources.tables import Inputs
 from transferlake.sources.warehouse import Warehouse, new_run_id
+from transferlake.sources.workbook import data_rows, header_cells, read_workbooks
 
 GATE_SCHEMA = "status string, checks bigint, warnings bigint, failures bigint"
 
@@ -72,12 +73,11 @@ def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time:
     use = codes.where(F.col("seed") == "use").select("code", "label", "category")
     std = codes.where(F.col("seed") == "standard").select("code", "label", "category")
     names = conform.postal_name_lookup(postal)
-    name_map = conform.canonical_names(conform.name_candidates(raw.select("bairro"), names), name_mode)
-    silver_plan = conform.enrich_transfers(conform.type_transfers(raw), names, use, std, run_time, name_mode, name_map)
-    silver = warehouse.write(run_id, "silver", silver_plan, ["month_year"])
+    silver = warehouse.write(run_id, "silver", conform.build_silver(raw, names, use, std, run_time, name_mode), ["month_year"])
     monthly = warehouse.write(run_id, "gold_monthly", gold.build_monthly_summary(silver, run_time))
     ranking = warehouse.write(run_id, "gold_ranking", gold.build_neighborhood_ranking(silver, run_time))
     unit_price = warehouse.write(run_id, "gold_unit_price", gold.build_unit_price_summary(silver, run_time))
+    warehouse.write(run_id, "gold_property_types", gold.build_property_type_summary(silver))
 
     results += [quality.check_silver_transactions(silver, use, std),
                 quality.check_gold_tables(monthly, ranking, unit_price),
@@ -87,10 +87,34 @@ def refresh(spark: SparkSession, inputs: Inputs, warehouse: Warehouse, run_time:
     if verdict["status"] == "fail":
         raise quality.QualityGateFailed(verdict)
     warehouse.commit(run_id, run_time, ["raw", "postal_lookup", "code_tables", "silver", "gold_monthly",
-                                        "gold_ranking", "gold_unit_price", "check_results"], verdict["status"])
+                                        "gold_ranking", "gold_unit_price", "gold_property_types", "check_results"], verdict["status"])
     return verdict
 
 
+def load_workbooks(spark: SparkSession, path: str, lookups: Inputs, warehouse: Warehouse, run_time: str = DEFAULT_RUN_TIME,
+                   name_mode: str = "partial") -> DataFrame:
+    """Load the XLSX workbooks at ``path`` through to Silver, and return it as written.
+
+    ``path`` is anything that Spark can list files of. Only the postal and code
+    tables of ``lookups`` are used. The workbooks are parsed once; their rows, the
+    raw table and Silver are written to one run of ``warehouse``, which is committed.
+    """
+    apply_settings(spark)
+    run_id = new_run_id(run_time)
+    cells = warehouse.write(run_id, "workbook_rows", read_workbooks(spark, path))
+    headers, rows = header_cells(cells), data_rows(cells)
+    if load.latest_deliveries(headers).isEmpty():
+        raise ValueError(f"no month sheet in the workbooks at {path}")
+    warn_missing_headers(headers)
+    raw = warehouse.write(run_id, "raw", load.load_transfer_sheets(rows, headers, run_time, skip_blank=False), ["source_sheet"])
+    names = conform.postal_name_lookup(conform.load_postal_lookup(lookups.postal_codes))
+    silver = conform.build_silver(raw, names, conform.code_table(lookups.use_codes, "use"),
+                                  conform.code_table(lookups.standard_codes, "standard"), run_time, name_mode)
+    silver = warehouse.write(run_id, "silver", silver, ["month_year"])
+    warehouse.commit(run_id, run_time, ["raw", "silver"], "pass")
+    return silver
+
+
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh everything from the delivered tables and return the gate verdict as one row.
 

@@ -34,17 +34,28 @@ def _dec(c: str, p: int, s: int) -> str:
 
 _ALL_NULL = " AND ".join(f"{c} IS NULL" for c in config.ALL_CELL_FIELDS)
 
-RAW_CTE = f"""
-raw_winners AS (
-  SELECT sheet_name, max(dropped_at) AS dropped_at FROM sheet_headers
-  WHERE regexp_full_match(sheet_name, '[A-Z]{{3}}-[0-9]{{4}}')
-  GROUP BY sheet_name),
+def _raw_cte(winners: str, ingested_at: str) -> str:
+    return f"""
+raw_winners AS ({winners}),
 raw AS (
   SELECT {", ".join(_clean(c) for c in config.KEPT_FIELDS)},
-         t.sheet_name AS source_sheet, @RUN@ AS ingested_at
+         t.sheet_name AS source_sheet, {ingested_at} AS ingested_at
   FROM transfer_rows t JOIN raw_winners w ON t.sheet_name = w.sheet_name AND t.dropped_at = w.dropped_at
   WHERE NOT ({_ALL_NULL}))"""
 
+
+RAW_CTE = _raw_cte("""
+  SELECT sheet_name, max(dropped_at) AS dropped_at FROM sheet_headers
+  WHERE regexp_full_match(sheet_name, '[A-Z]{3}-[0-9]{4}')
+  GROUP BY sheet_name""", "@RUN@")
+
+# The raw table as it stood after each drop; ingested_at is that drop's time.
+REPLAYED_RAW_CTE = _raw_cte("""
+  SELECT d.dropped_at AS state, h.sheet_name, max(h.dropped_at) AS dropped_at
+  FROM (SELECT DISTINCT dropped_at FROM sheet_headers) d JOIN sheet_headers h ON h.dropped_at <= d.dropped_at
+  WHERE regexp_full_match(h.sheet_name, '[A-Z]{3}-[0-9]{4}')
+  GROUP BY d.dropped_at, h.sheet_name""", "w.state")
+
 _typed_dec = {c: _dec(c, p, s) for c, (p, s) in config.DECIMAL_FIELDS.items()}
 
 PARSED_CTE = f"""
@@ -640,3 +651,32 @@ SELECT bairro_normalized, count(*) AS resale_pairs, median((amount / before - 1)
        median(date_diff('day', day_before, data_transacao)::DOUBLE) AS median_days_between
 FROM pairs WHERE day_before IS NOT NULL GROUP BY 1
 """
+
+_TYPE_KEYS = "bairro_normalized, uso_categoria, padrao_categoria"
+APPRECIATION_BY_PROPERTY_TYPE_SQL = _query(f"""
+, named AS (SELECT * REPLACE (coalesce(uso_categoria, '{config.UNKNOWN_USE}') AS uso_categoria,
+                              coalesce(padrao_categoria, '{config.UNKNOWN_USE}') AS padrao_categoria) FROM silver),
+cubed AS (
+  SELECT {_TYPE_KEYS}, month_year, grouping({_TYPE_KEYS}) AS level, count(*) AS transaction_count,
+         {_median_price('valor_transacao')} AS price, {_median_m2('price_per_m2')} AS m2
+  FROM named GROUP BY month_year, CUBE ({_TYPE_KEYS})),
+beside AS (SELECT *, lag(price) OVER w AS price_before, lag(m2) OVER w AS m2_before
+           FROM cubed WINDOW w AS (PARTITION BY {_TYPE_KEYS}, level ORDER BY month_year))
+SELECT {_TYPE_KEYS}, month_year, transaction_count, price AS kpi_median_price, m2 AS kpi_median_price_per_m2,
+  round(CAST(price - nullif(price_before, 0) AS DOUBLE) / CAST(price_before AS DOUBLE) * 1000000) / 10000 AS kpi_mom_price_change_pct,
+  round((m2 - nullif(m2_before, 0)) / m2_before * 1000000) / 10000 AS kpi_mom_price_per_m2_change_pct
+FROM beside""")
+
+FIGURE_REVISIONS_SQL = _sub("WITH " + ",".join([REPLAYED_RAW_CTE, PARSED_CTE, POSTAL_CTE, SILVER_CTE]) + f"""
+, figures AS (
+  SELECT ingested_at AS state, bairro_normalized, month_year, count(*) AS n,
+         {_median_price('valor_transacao')} AS price, {_median_m2('price_per_m2')} AS m2
+  FROM silver GROUP BY ALL),
+steps AS (SELECT dropped_at, lag(dropped_at) OVER (ORDER BY dropped_at) AS state
+          FROM (SELECT DISTINCT dropped_at FROM sheet_headers))
+SELECT s.dropped_at, b.bairro_normalized, b.month_year, b.n AS count_before, coalesce(a.n, 0) AS count_after,
+       b.price AS median_price_before, a.price AS median_price_after,
+       b.m2 AS median_price_per_m2_before, a.m2 AS median_price_per_m2_after
+FROM steps s JOIN figures b USING (state)
+LEFT JOIN figures a ON a.state = s.dropped_at AND a.bairro_normalized = b.bairro_normalized AND a.month_year = b.month_year
+WHERE a.n IS DISTINCT FROM b.n OR a.price IS DISTINCT FROM b.price OR a.m2 IS DISTINCT FROM b.m2""")

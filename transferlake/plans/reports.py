@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake import config
-from transferlake.operators import conform, explore, gold, load, profile, quality, resale
+from transferlake.operators import conform, explore, gold, load, mix, profile, quality, resale, revisions
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, Layers
 
 
@@ -332,3 +332,31 @@ def neighborhood_use_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resale_appreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appreciation per neighborhood, from properties sold more than once."""
     return resale.resale_appreciation(layers(spark, tables_dir).silver)
+
+
+def appreciation_by_property_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medians and changes per neighborhood, use and construction standard, with all subtotals."""
+    return layers(spark, tables_dir).property_types
+
+
+def figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published neighborhood figures that a later drop revised."""
+    lay = layers(spark, tables_dir)
+    return revisions.figure_revisions(lay.silver_history, load.delivery_periods(lay.inputs.sheet_headers))
+
+
+def sheet_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each redelivered sheet corrected, transfer by transfer."""
+    inputs = layers(spark, tables_dir).inputs
+    return revisions.sheet_corrections(load.load_every_delivery(inputs.transfer_rows, inputs.sheet_headers),
+                                       load.delivery_periods(inputs.sheet_headers))
+
+
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A city-wide monthly price index from properties sold more than once."""
+    return resale.repeat_sales_index(layers(spark, tables_dir).silver)
+
+
+def mix_adjusted_appreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price ratios per neighborhood at a constant mix of property types."""
+    return mix.mix_adjusted_appreciation(layers(spark, tables_dir).silver)

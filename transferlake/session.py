@@ -67,8 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_timestamp(value) -> F.Column:
-    """A run time as a TIMESTAMP literal, read in the session time zone (UTC)."""
-    return F.to_timestamp(F.lit(str(value)))
+    """A run time as a TIMESTAMP literal, read in the session time zone (UTC); a column stays as it is."""
+    return value if isinstance(value, F.Column) else F.to_timestamp(F.lit(str(value)))
 
 
 _SHIPPED: set[tuple[str, str]] = set()
