@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import frame, odd_texts
@@ -68,3 +69,17 @@ def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark):
     longer = [base + "".join(f" new{n}x{k}" for k in range(n)) for n in (22, 40)]
     kept = corpus_pipeline.keep_one_per_group(spark, frame(spark, [base, *longer]), "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, mid_dir):
+    """Nulls, repeated rows and extra columns pass every stage; an empty table stays empty."""
+    names = ["size", "part", "passes", "pieces", "use", "n_lines", "lines", "site", "component_id", "a.b"]
+    docs = frame(spark, odd_texts())
+    docs = docs.union(docs.limit(8)).union(frame(spark, [odd_texts()[6]] * 2).selectExpr("cast(null as long) doc_id", *docs.columns[1:]))
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in names if n not in docs.columns])
+    for rows in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES:
+            done = corpus_pipeline.stored(stage(spark, rows, mid_dir))
+            assert set(rows.columns) <= set(done.columns)
+            for name in ("size", "part", "n_lines", "n_removed", "id", "a.b"):
+                assert {r[0] for r in done.select(f"`{name}`").distinct().collect()} <= {r[0] for r in rows.select(f"`{name}`").distinct().collect()}

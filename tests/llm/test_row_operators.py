@@ -56,6 +56,14 @@ def test_near_copies_of_a_page_keep_their_lines(spark):
     assert got == {k: "\n".join(x) for k, x in enumerate(copies + others)}
 
 
+def test_pages_that_are_mostly_menu_lose_it(spark):
+    menu = [f"Menu entry {k}" for k in range(11)] + ["All rights to this site are reserved by its owners"]
+    pages = ["\n".join([*menu, f"own sentence {k} about thing {k * 7} on this page"]) for k in range(200)]
+    docs = frame(spark, pages).withColumn("source", F.lit("site"))
+    got = {r.doc_id: (r.text, r.n_removed) for r in site_lines.drop_site_boilerplate(docs).collect()}
+    assert got == {k: (p.split("\n")[-1], 12) for k, p in enumerate(pages)}
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     texts = [t for k, t in enumerate(odd_texts() * 3)]
     run = lambda: sorted(source_mix.mix_sources(frame(spark, texts), (3, 1, 2), block_words=4, shard_docs=30).collect())

@@ -9,16 +9,22 @@ from transferlake.llm.columns import SPACE, bind, quoted, words_of
 from transferlake.llm.storage import stored
 
 
-SKETCH = 32  # shingles kept of each page
+SKETCH = 32  # runs of words kept of each page
 ALIKE = 0.75  # share of them that near copies have in common at least
+TEMPLATE = 0.5  # lines on more of a site's pages than this tell nothing about a page
 PAGE = 1 << 30  # one page, in the whole-number shares that near copies of it get
 
 
-def page_sketch(site: Column, text: Column) -> Column:
-    """The smallest hashes among those of a page's runs of four words; near copies share most of them."""
-    shingles = bind(words_of(text), lambda words: F.transform(
-        words, lambda x, i: F.xxhash64(x, *[F.get(words, i + k) for k in (1, 2, 3)])))
-    return F.transform(F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH), lambda x: F.xxhash64(site, x))
+def line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda x: F.xxhash64(x))
+
+
+def page_sketch(site: Column, lines: Column) -> Column:
+    """The smallest hashes among the runs of four words within a page's lines; near copies share most of them."""
+    runs = lambda line: bind(words_of(line), lambda words: F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 3, F.lit(0))),
+        lambda x, i: F.xxhash64(site, x, *[F.get(words, i + k) for k in (1, 2, 3)])))
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.transform(lines, runs)))), 1, SKETCH)
 
 
 def near_copies(pages: DataFrame) -> DataFrame:
@@ -30,16 +36,10 @@ def near_copies(pages: DataFrame) -> DataFrame:
             .select("page", F.get("counts", F.col("enough") - 1).alias("copies")))
 
 
-def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
-    """(site, lines): hashes of the lines found on more than ``ratio`` of a site's pages."""
-    site, text = F.col(quoted(site_col)), F.col(quoted(text_col))
-    pages = stored(docs.where(text.isNotNull()).select(
-        site.alias("site"), F.xxhash64(site, text).alias("page"), page_sketch(site, text).alias("sketch"),
-        F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.xxhash64(x))).alias("lines")).dropDuplicates(["page"]))
-    shares = stored(pages.join(near_copies(pages), "page", "left").select(
-        "site", "lines", F.coalesce(F.floor(PAGE / F.col("copies")), F.lit(PAGE)).cast("long").alias("share")))
-    totals = shares.groupBy("site").agg(F.sum("share").alias("total"))
-    counts = (shares.select("site", "share", F.explode("lines").alias("line"))
+def frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """(site, lines): hashes of the lines on more than ``ratio`` of a site's pages, each page counted by its share."""
+    totals = pages.groupBy("site").agg(F.sum("share").alias("total"))
+    counts = (pages.select("site", "share", F.explode("lines").alias("line"))
               .groupBy("site", "line").agg(F.sum("share").alias("pages"))
               .where(F.col("pages") >= min_pages * PAGE))
     return (counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
@@ -47,6 +47,22 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, ratio: floa
             .groupBy("c.site").agg(F.collect_list("line").alias("lines")))
 
 
+def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
+    """(site, lines): hashes of the lines found on more than ``ratio`` of a site's pages."""
+    texts = docs.select(F.col(quoted(site_col)).alias("site"), F.col(quoted(text_col)).alias("text")).where("text is not null")
+    page, lines = F.xxhash64("site", "text").alias("page"), F.split("text", "\n")
+    own_lines = F.array_distinct(line_hashes(lines)).alias("lines")
+    plain = stored(texts.select("site", page, own_lines).dropDuplicates(["page"]).select("site", "lines", F.lit(PAGE).alias("share")))
+    template = stored(frequent_lines(plain, TEMPLATE, min_pages).toDF("template_site", "template"))
+    # Pages are told apart by what the site's template leaves of them.
+    own = F.when(F.col("template").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("template", F.xxhash64(x))))
+    pages = stored(texts.join(template, F.col("site").eqNullSafe(F.col("template_site")), "left")
+                   .select("site", page, page_sketch(F.col("site"), own).alias("sketch"), own_lines).dropDuplicates(["page"]))
+    shares = stored(pages.join(near_copies(pages), "page", "left").select(
+        "site", "lines", F.coalesce(F.floor(PAGE / F.col("copies")), F.lit(PAGE)).cast("long").alias("share")))
+    return frequent_lines(shares, ratio, min_pages)
+
+
 def drop_site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                           ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
     """Drop the lines found on more than ``ratio`` of their site's pages.
