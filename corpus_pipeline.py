@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transferlake.llm.columns import words_of
+from transferlake.llm.columns import quoted, words_of
 from transferlake.llm.decontamination import find_benchmark_items
 from transferlake.llm.near_duplicates import group_near_duplicates
 from transferlake.llm.quality_ranking import rank_quality
@@ -21,7 +21,7 @@ from transferlake.llm.storage import stored
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ids aren't listed; a row without an id stays."""
-    return docs.join(stored(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that a source repeats on over a tenth of its documents."""
-    cut = drop_site_boilerplate(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    other = F.struct(*[F.col(quoted(c)) for c in docs.columns if c != "text"]).alias("row")
+    cut = drop_site_boilerplate(docs.select("source", "text", other))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A row is one use of a document: ``use`` counts them from 0, and a text used
     in part has the words from ``first_word`` on. ``n_words`` is the number used.
+    These replace columns of the same names.
     """
     mix = mix_sources(docs, weights=(3, 1, 2)).dropDuplicates(["doc_id"])
     whole = F.transform(F.sequence(F.lit(1), F.col("passes")),
@@ -58,13 +61,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     uses = F.concat(F.when((F.col("passes") > 0) & (F.col("size") > 0), whole)
                     .otherwise(F.filter("pieces", lambda p: F.lit(False))), F.col("pieces"))
     taken = stored(mix.where("taken > 0").select(F.col("doc_id").alias("id"), "size", F.posexplode(uses).alias("use", "part")))
-    length = F.col("part.end") - F.col("part.start")
-    piece = F.array_join(F.slice(words_of(F.col("text")), (F.col("part.start") + 1).cast("int"), length.cast("int")), " ")
-    text = F.when(length == F.col("size"), F.col("text")).otherwise(piece)
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_chars"],
-                         F.length(text).cast("long").alias("n_chars"), "use", F.col("part.start").alias("first_word"),
-                         length.alias("n_words"))
+    length, row = F.col("part.end") - F.col("part.start"), F.col("row")
+    piece = F.array_join(F.slice(words_of(row["text"]), (F.col("part.start") + 1).cast("int"), length.cast("int")), " ")
+    text = F.when(length == F.col("size"), row["text"]).otherwise(piece)
+    own = {"n_chars": F.length(text).cast("long"), "use": F.col("use"), "first_word": F.col("part.start"), "n_words": length}
+    joined = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row")).join(taken, row["doc_id"].eqNullSafe(F.col("id")))
+    return joined.select(*[(text if c == "text" else row.getField(c)).alias(c) for c in docs.columns if c not in own],
+                         *[value.alias(c) for c, value in own.items()])
 
 
 STAGES = [
