@@ -61,6 +61,7 @@ CASES = [
     ("resale_appreciation", report_sql.RESALE_APPRECIATION_SQL),
     ("appreciation_by_property_type", report_sql.APPRECIATION_BY_PROPERTY_TYPE_SQL),
     ("figure_revisions", report_sql.FIGURE_REVISIONS_SQL),
+    ("single_sale_influence", report_sql.SINGLE_SALE_INFLUENCE_SQL),
 ]
 
 

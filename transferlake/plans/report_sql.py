@@ -680,3 +680,25 @@ SELECT s.dropped_at, b.bairro_normalized, b.month_year, b.n AS count_before, coa
 FROM steps s JOIN figures b USING (state)
 LEFT JOIN figures a ON a.state = s.dropped_at AND a.bairro_normalized = b.bairro_normalized AND a.month_year = b.month_year
 WHERE a.n IS DISTINCT FROM b.n OR a.price IS DISTINCT FROM b.price OR a.m2 IS DISTINCT FROM b.m2""")
+
+SINGLE_SALE_INFLUENCE_SQL = _query(f"""
+, sales AS (SELECT DISTINCT bairro_normalized, month_year, transaction_id FROM silver),
+without AS (
+  SELECT s.bairro_normalized, s.month_year, count(r.transaction_id) AS n, {_median_price('r.valor_transacao')} AS price
+  FROM sales s LEFT JOIN silver r ON r.bairro_normalized = s.bairro_normalized AND r.month_year = s.month_year
+       AND r.transaction_id <> s.transaction_id
+  GROUP BY s.bairro_normalized, s.month_year, s.transaction_id),
+beside AS (SELECT *, lag(month_year) OVER w AS month_before, lag(kpi_median_price) OVER w AS price_before
+           FROM ranking WINDOW w AS (PARTITION BY bairro_normalized ORDER BY month_year)),
+again AS (
+  SELECT b.bairro_normalized, b.month_year, CASE WHEN w.n > 0 THEN w.price END AS price, b.price_before
+  FROM beside b JOIN without w USING (bairro_normalized, month_year)
+  UNION ALL
+  SELECT b.bairro_normalized, b.month_year, b.kpi_median_price, CASE WHEN w.n > 0 THEN w.price END
+  FROM beside b JOIN without w ON w.bairro_normalized = b.bairro_normalized AND w.month_year = b.month_before),
+changes AS (SELECT bairro_normalized, month_year,
+                   round(CAST(price - price_before AS DOUBLE) / CAST(price_before AS DOUBLE) * 1000000) / 10000 AS pct FROM again)
+SELECT bairro_normalized, month_year, any_value(r.kpi_mom_price_change_pct) AS change_pct, min(pct) AS lowest_change_pct,
+       max(pct) AS highest_change_pct, bool_or(pct IS NULL OR sign(pct) <> sign(r.kpi_mom_price_change_pct)) AS rests_on_one_sale
+FROM ranking r JOIN changes USING (bairro_normalized, month_year)
+WHERE r.kpi_mom_price_change_pct IS NOT NULL GROUP BY bairro_normalized, month_year""")

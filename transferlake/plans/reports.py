@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transferlake import config
-from transferlake.operators import conform, explore, gold, load, mix, profile, quality, resale, revisions
+from transferlake.operators import conform, explore, gold, influence, load, mix, profile, quality, resale, revisions, variants
 from transferlake.plans.layers import DEFAULT_CHECK_TIME, Layers
 
 
@@ -360,3 +360,19 @@ def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_adjusted_appreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly price ratios per neighborhood at a constant mix of property types."""
     return mix.mix_adjusted_appreciation(layers(spark, tables_dir).silver)
+
+
+def reentered_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers entered more than once over all deliveries, also with a slip in one field."""
+    return variants.reentered_transfers(layers(spark, tables_dir).silver_history)
+
+
+def neighborhood_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelled and garbled neighborhood names with the name to prefer."""
+    return variants.neighborhood_name_variants(layers(spark, tables_dir).silver)
+
+
+def single_sale_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each neighborhood's monthly price change survives leaving out any one sale."""
+    lay = layers(spark, tables_dir, materialize=True)
+    return influence.single_sale_influence(lay.silver_kept, lay.ranking)
