@@ -89,7 +89,30 @@ def test_highest_quotients_equal_one_seat_at_a_time():
         assert found.sum() == held.sum() and (found <= most).all()
         if (most >= seats).all():
             assert (found == held).all()
-    assert source_mix.share_out(150, [3, 1], [40, 200]).tolist() == [40, 110]
+
+
+def test_totals_are_shared_by_weight_up_to_each_limit(spark):
+    rng = np.random.default_rng(6)
+    cases = [(150.0, [3, 1], [40, 200]), (100.0, [1, 0], [30, 50]), (0.0, [1, 2], [5, 5]),
+             (900.0, rng.integers(0, 9, 60).tolist(), rng.integers(0, 60, 60).tolist())]
+    for total, weights, most in cases:
+        want, full = np.zeros(len(most)), set()
+        while True:
+            left, free = total - sum(most[k] for k in full), [k for k in range(len(most)) if k not in full]
+            want = np.array([float(most[k]) if k in full else left * weights[k] / max(1e-9, sum(weights[j] for j in free)) for k in range(len(most))])
+            more = {k for k in free if want[k] > most[k] + 1e-9}
+            if not more:
+                break
+            full |= more
+        rows = spark.createDataFrame([(k, float(w), float(m)) for k, (w, m) in enumerate(zip(weights, most))], "k int, weight double, most double")
+        got = {r.k: r.target for r in source_mix.share_out(rows, total).collect()}
+        assert np.allclose([got[k] for k in range(len(most))], want)
+
+
+def test_sources_are_numbered_in_order(spark):
+    names = [None, "", *[f"host{k * 7919 % 5000}" for k in range(5000)], "é", "Z"]
+    got = {r.source: r.place for r in source_mix.in_order(spark.createDataFrame([(n,) for n in names], "source string")).collect()}
+    assert got == {n: k for k, n in enumerate(sorted(names, key=lambda n: (n is None, n or "")))}
 
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -13,22 +12,31 @@ from pyspark.sql import functions as F
 from transferlake.llm.columns import WORD, quoted
 from transferlake.llm.storage import stored
 
-MAX_SOURCES = 100_000
+def in_order(sources: DataFrame) -> DataFrame:
+    """Add ``place``: each source's number from 0 in code point order, null last. No task sorts all of them."""
+    order = F.col("source").asc_nulls_last()
+    parts = stored(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    sizes = parts.groupBy("part").agg(F.count("*").alias("rows"))  # one row per partition
+    starts = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    return parts.join(starts, "part").withColumn("place", within + F.col("start")).drop("part", "start")
 
 
-def share_out(total: float, weights: Sequence[float], most: Sequence[float]) -> np.ndarray:
-    """Split ``total`` by weight; what exceeds a party's most is shared again among the others."""
-    weights, most = np.asarray(weights, dtype=float), np.asarray(most, dtype=float)
-    out, open_ = np.zeros(len(weights)), np.ones(len(weights), dtype=bool)
-    while open_.any():
-        left = max(0.0, total - out[~open_].sum())
-        out[open_] = left * weights[open_] / max(weights[open_].sum(), 1e-300)
-        above = open_ & (out > most)
-        if not above.any():
-            break
-        out[above] = most[above]
-        open_ &= ~above
-    return out
+def share_out(parties: DataFrame, total: float) -> DataFrame:
+    """Add ``target``: ``total`` split by ``weight``, where what exceeds a party's ``most`` is shared again among the others.
+
+    Every party gets its weight times one common rate, or its most. The rate
+    rises until the parties at their most stay the same.
+    """
+    weight, most = F.col("weight"), F.col("most")
+    rate, full = 0.0, -1
+    while True:
+        at_most = weight * rate > most
+        found = parties.agg(F.count_if(at_most).alias("full"), F.sum(F.when(at_most, most).otherwise(0.0)).alias("given"),
+                            F.sum(F.when(at_most, 0.0).otherwise(weight)).alias("open")).first()
+        if found["full"] == full or not found["open"]:
+            return parties.withColumn("target", F.least(weight * rate, most))
+        rate, full = max(0.0, total - found["given"]) / found["open"], found["full"]
 
 
 def highest_quotients(votes: Sequence[float], seats: int, most: Sequence[int]) -> np.ndarray:
@@ -67,8 +75,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[
     documents stand in seeded order and are cut into blocks of about
     ``block_words`` words; Sainte-Laguë gives each source its number of
     blocks, which are taken from a seeded start onwards, so that nearly all
-    documents are taken whole. At most 100,000 sources are allowed, because
-    their totals are weighed on the driver.
+    documents are taken whole.
 
     Returns one row per input row: id, source, ``size`` (words), ``source_size``,
     ``target`` (of the source), ``taken`` (words, repeats counted), ``passes``
@@ -79,17 +86,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[
     size = F.coalesce(F.regexp_count(F.col(quoted(text_col)), F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(source_col)).alias("source"),
                                size.alias("size")))
-    sources = (sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs"))
-               .limit(MAX_SOURCES + 1).collect())
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    own = ([weights.get(r["source"], 0.0) for r in sources] if isinstance(weights, Mapping)
-           else [w for _, w in zip(sources, cycle(weights))])
-    targets = share_out(share * sum(r["size"] for r in sources), own, [2.0 * r["size"] for r in sources])
-    plan = spark.createDataFrame([(r["source"], r["size"], float(t)) for r, t in zip(sources, targets)],
-                                 "source string, source_size long, target double")
-    shards = max(1, -(-sum(r["docs"] for r in sources) // shard_docs))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+    if isinstance(weights, Mapping):
+        given = spark.createDataFrame([(k, float(w)) for k, w in weights.items()], "name string, weight double")
+        weighed = sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").fillna(0.0, ["weight"])
+    else:
+        turns = F.array(*[F.lit(float(w)) for w in weights])
+        weighed = in_order(sources).withColumn("weight", F.get(turns, (F.col("place") % len(weights)).cast("int")))
+    weighed = stored(weighed.select("source", "source_size", "docs", "weight", (2.0 * F.col("source_size")).alias("most")))
+    whole = weighed.agg(F.sum("source_size").alias("size"), F.sum("docs").alias("docs")).first()
+    plan = stored(share_out(weighed, share * (whole["size"] or 0)).select("source", "source_size", "target"))
+    shards = max(1, -(-(whole["docs"] or 0) // shard_docs))
 
     dealt = (sizes.withColumn("order", F.xxhash64(F.lit(seed), "id"))
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(shards)).cast("int")))
