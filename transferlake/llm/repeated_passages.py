@@ -1,9 +1,8 @@
 """Removal of passages that already appeared earlier in a collection.
 
-The search doubles window lengths. Seeds of a quarter of the passage length
-that occur once only can't lie in a repeated passage; where a seed repeats,
-the windows around it are extended by doubling to the full length and compared
-again. Longer repeats are unions of repeated full-length windows, so no
+The search has two levels. Seeds of a quarter of the passage length that occur
+once only can't lie in a repeated passage; where a seed repeats, the windows
+around it are compared again at the full length. Longer repeats are unions of repeated full-length windows, so no
 candidate is left after that length.
 """
 
