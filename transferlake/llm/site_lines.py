@@ -51,14 +51,14 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, ratio: floa
     """(site, lines): hashes of the lines found on more than ``ratio`` of a site's pages."""
     texts = docs.select(F.col(quoted(site_col)).alias("site"), F.col(quoted(text_col)).alias("text")).where("text is not null")
     page, lines = F.xxhash64("site", "text").alias("page"), F.split("text", "\n")
-    own_lines = F.array_distinct(line_hashes(lines)).alias("lines")
-    plain = stored(texts.select("site", page, own_lines).dropDuplicates(["page"]).select("site", "lines", F.lit(PAGE).alias("share")))
-    template = stored(frequent_lines(plain, TEMPLATE, min_pages).toDF("template_site", "template"))
+    pages = stored(texts.select(page, "site", F.array_distinct(line_hashes(lines)).alias("lines"))
+                   .dropDuplicates(["page"]))
+    template = stored(frequent_lines(pages.withColumn("share", F.lit(PAGE)), TEMPLATE, min_pages).toDF("template_site", "template"))
     # Pages are told apart by what the site's template leaves of them.
     own = F.when(F.col("template").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("template", F.xxhash64(x))))
-    pages = stored(texts.join(template, F.col("site").eqNullSafe(F.col("template_site")), "left")
-                   .select("site", page, page_sketch(F.col("site"), own).alias("sketch"), own_lines).dropDuplicates(["page"]))
-    shares = stored(pages.join(near_copies(pages), "page", "left").select(
+    sketches = stored(texts.join(template, F.col("site").eqNullSafe(F.col("template_site")), "left")
+                      .select(page, page_sketch(F.col("site"), own).alias("sketch")).dropDuplicates(["page"]))
+    shares = stored(pages.join(near_copies(sketches), "page", "left").select(
         "site", "lines", F.coalesce(F.floor(PAGE / F.col("copies")), F.lit(PAGE)).cast("long").alias("share")))
     return frequent_lines(shares, ratio, min_pages)
 
