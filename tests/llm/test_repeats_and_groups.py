@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -51,8 +52,22 @@ def test_byte_strings_held_twice_are_cut(spark, monkeypatch, group_rows):
         assert bytes(got[k].kept) == bytes(x for x, g in zip(b, gone) if not g)
 
 
-def test_near_duplicates_equal_all_pairs_compared(spark):
-    texts = odd_texts()
+def template_pages() -> list[str]:
+    """Made-up pages of three templates, each with a few words of its own, around the least similarity of a link."""
+    rng = random.Random(11)
+    bases = [[f"t{b}w{k}" for k in range(n)] for b, n in enumerate((60, 90, 140))]
+    pages = []
+    for k in range(90):
+        page = bases[k % 3][:rng.randint(50, 140)]
+        for _ in range(rng.randint(0, 3)):
+            page[rng.randrange(len(page))] = f"own{k}"
+        pages.append(" ".join(page))
+    return pages
+
+
+@pytest.mark.parametrize("collection", [odd_texts, template_pages])
+def test_near_duplicates_equal_all_pairs_compared(spark, collection):
+    texts = collection()
     got = {r.doc_id: r for r in near_duplicates.group_near_duplicates(frame(spark, texts)).collect()}
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []

@@ -122,6 +122,22 @@ def _reachable(percent: int, n: Column, m: Column, at: Column, other: Column) ->
             & ((100 + percent) * F.least(n - at, m - other) >= percent * (n + m)))
 
 
+def _token_pairs(smaller: DataFrame, larger: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a prefix n-gram, the smaller set from the first table.
+
+    A set can reach one of its own size or more only through n-grams early in
+    its prefix, so only those are joined. An n-gram common to many sets mostly
+    stands late in all of them and then joins nothing.
+    """
+    early = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
+    a = smaller.where(early).select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "at", "group")])
+    b = larger.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "group")])
+    return (a.join(b, "token")
+            .where((F.col("n_a") <= F.col("n_b")) & (F.col("group_a") != F.col("group_b"))
+                   & _reachable(percent, F.col("n_a"), F.col("n_b"), F.col("at_a"), F.col("at_b")))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
+
+
 class Comparison:
     """Exact comparison of candidate pairs; n-gram sets are built only for documents in some pair."""
 
@@ -193,13 +209,9 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = (shared.join(groups, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root", "center"))
     placed = stored(placed.withColumn("main", F.first("group").over(token.orderBy("at", "id")))
                     .withColumn("mixed", F.min("group").over(token) != F.max("group").over(token)).where("mixed").drop("mixed"))
-    apart = placed.where("group <> main").select(*[F.col(c).alias(f"{c}_a") for c in ("id", "n", "at", "group")], "token")
-    others = placed.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "group", "main")], "token")
-    rest = (apart.join(others, "token")
-            # Of two outsiders one side suffices.
-            .where((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b")))
-                   & _reachable(percent, F.col("n_a"), F.col("n_b"), F.col("at_a"), F.col("at_b")))
-            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+    outside = F.col("group") != F.col("main")
+    rest = (_token_pairs(placed.where(outside), placed, percent)
+            .union(_token_pairs(placed.where(~outside), placed.where(outside), percent)).distinct())
     all_links = first_links.union(compare.links(rest))
     roots = components(all_links).withColumnRenamed("id", "leader")
     found = classes.distinct().join(roots, "leader", "left").select("id", F.coalesce("root", "leader").alias("component"))
