@@ -23,7 +23,7 @@ RESULT_COLUMNS = ["table_name", "check_name", "observed", "status"]
 
 @dataclass(frozen=True)
 class Check:
-    """One named check: an aggregate giving ``observed`` and a rule for its status.
+    """One named check: an aggregate giving ``observed`` (None if it takes a pass of its own) and a rule for its status.
 
     rule is 'fail' or 'warn' (status when observed is above ``limit``),
     'floor' (fail unless observed is above ``limit``) or 'freshness'
@@ -31,7 +31,7 @@ class Check:
     """
 
     name: str
-    observed: Column
+    observed: Column | None = None
     rule: str = "fail"
     limit: float = 0
     fail_limit: float | None = None
@@ -84,37 +84,46 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+RAW_KEY = ["sql_cadastro", "data_transacao", "valor_transacao", "source_sheet"]
+REPEATED_RAW_KEY = Check("bronze_composite_key_unique", rule="warn")
+REPEATED_SILVER_ID = Check("unique_transaction_id", rule="warn")
+
+
+def load_age_check(now) -> Check:
+    """Days since the latest load."""
+    age_days = ((F.unix_micros(run_timestamp(now)) - F.unix_micros(F.max("ingested_at"))) / F.lit(86_400_000_000.0))
+    return Check("monthly_load_freshness", age_days, "freshness", config.FRESHNESS_WARN_DAYS, config.FRESHNESS_FAIL_DAYS)
+
+
+def raw_count_checks() -> list[Check]:
+    """The raw checks that count rows."""
+    required = ["sql_cadastro", "natureza_transacao", "valor_transacao", "data_transacao", "source_sheet", "ingested_at"]
+    return [Check("non_empty_table", F.count("*"), "floor", 0),
+            Check("min_rows_per_sheet", F.count("source_sheet"), "floor", config.MIN_RAW_ROWS),
+            *[Check(f"not_null_{c}", count_nulls(c)) for c in required],
+            Check("not_null_bairro", count_nulls("bairro"), "warn")]
+
+
 def check_raw_transfers(raw: DataFrame, now) -> DataFrame:
     """Raw-table checks: freshness, row counts, required fields, repeated composite keys."""
-    age_days = ((F.unix_micros(run_timestamp(now)) - F.unix_micros(F.max("ingested_at"))) / F.lit(86_400_000_000.0))
-    checks = [
-        Check("monthly_load_freshness", age_days, "freshness", config.FRESHNESS_WARN_DAYS, config.FRESHNESS_FAIL_DAYS),
-        Check("non_empty_table", F.count("*"), "floor", 0),
-        Check("min_rows_per_sheet", F.count("source_sheet"), "floor", config.MIN_RAW_ROWS),
-    ]
-    for c in ["sql_cadastro", "natureza_transacao", "valor_transacao", "data_transacao",
-              "source_sheet", "ingested_at"]:
-        checks.append(Check(f"not_null_{c}", count_nulls(c)))
-    checks.append(Check("not_null_bairro", count_nulls("bairro"), "warn"))
-    composite = repeated_values(raw, ["sql_cadastro", "data_transacao", "valor_transacao", "source_sheet"])
-    return run_checks(raw, "raw", checks).unionByName(
-        single_check(composite, "raw", Check("bronze_composite_key_unique", F.lit(0), "warn")))
+    return run_checks(raw, "raw", [load_age_check(now), *raw_count_checks()]).unionByName(
+        single_check(repeated_values(raw, RAW_KEY), "raw", REPEATED_RAW_KEY))
 
 
-def _unknown_codes(silver: DataFrame, code_col: str, codes: DataFrame) -> DataFrame:
+def unknown_codes(silver: DataFrame, code_col: str, codes: DataFrame) -> DataFrame:
     known = codes.select(F.col("code").alias(code_col)).where(F.col(code_col).isNotNull()).distinct()
     return silver.where(F.col(code_col).isNotNull()).join(known, code_col, "left_anti")
 
 
-def check_silver_transactions(silver: DataFrame, use_table: DataFrame, standard_table: DataFrame) -> DataFrame:
-    """Silver checks: required fields, unique id, value ranges and code membership."""
+def silver_count_checks() -> list[Check]:
+    """The Silver checks that count rows by their own fields."""
     warn_nulls = {"bairro_raw"}
-    checks = [Check(f"not_null_{c}", count_nulls(c), "warn" if c in warn_nulls else "fail")
-              for c in ["transaction_id", "sql_cadastro", "bairro_raw", "bairro_normalized", "valor_transacao",
-                        "data_transacao", "month_year", "source_sheet", "ingested_at"]]
     lo_year, hi_year = config.CONSTRUCTION_YEAR_RANGE
     lo_share, hi_share = config.SHARE_RANGE
-    checks += [
+    return [
+        *[Check(f"not_null_{c}", count_nulls(c), "warn" if c in warn_nulls else "fail")
+          for c in ["transaction_id", "sql_cadastro", "bairro_raw", "bairro_normalized", "valor_transacao",
+                    "data_transacao", "month_year", "source_sheet", "ingested_at"]],
         Check("amount_positive", count_violations(F.col("valor_transacao") > 0)),
         Check("built_area_non_negative", count_violations(F.col("area_construida_m2") >= 0)),
         Check("price_per_m2_positive", count_violations(F.col("price_per_m2") > 0), "warn"),
@@ -122,13 +131,20 @@ def check_silver_transactions(silver: DataFrame, use_table: DataFrame, standard_
               "warn"),
         Check("construction_year_in_range", count_violations(F.col("acc_iptu").between(lo_year, hi_year))),
     ]
-    results = [run_checks(silver, "silver", checks),
-               single_check(repeated_values(silver, ["transaction_id"]), "silver",
-                            Check("unique_transaction_id", F.lit(0), "warn"))]
-    for name, col, table in [("use_code_known", "uso_codigo", use_table),
-                             ("standard_code_known", "padrao_codigo", standard_table)]:
-        unknown = _unknown_codes(silver, col, table).agg(F.count("*"))
-        results.append(single_check(unknown, "silver", Check(name, F.lit(0), "warn")))
+
+
+def code_checks(use_table: DataFrame, standard_table: DataFrame) -> list[tuple[Check, str, DataFrame]]:
+    """The Silver checks against the code tables: check, column, table of codes."""
+    return [(Check("use_code_known", rule="warn"), "uso_codigo", use_table),
+            (Check("standard_code_known", rule="warn"), "padrao_codigo", standard_table)]
+
+
+def check_silver_transactions(silver: DataFrame, use_table: DataFrame, standard_table: DataFrame) -> DataFrame:
+    """Silver checks: required fields, unique id, value ranges and code membership."""
+    results = [run_checks(silver, "silver", silver_count_checks()),
+               single_check(repeated_values(silver, ["transaction_id"]), "silver", REPEATED_SILVER_ID)]
+    for check, col, table in code_checks(use_table, standard_table):
+        results.append(single_check(unknown_codes(silver, col, table).agg(F.count("*")), "silver", check))
     return union_all(results)
 
 
