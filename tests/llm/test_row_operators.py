@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_texts, words
@@ -180,3 +183,33 @@ def test_benchmark_items_are_found(spark):
     assert set(got) == {(0, "q1"), (1, "q1"), (2, "q1"), (6, "q1")}
     assert (got[0, "q1"].start_word, got[0, "q1"].n_words, got[0, "q1"].similarity) == (2, 40, 1.0)
     assert decontamination.find_benchmark_items(frame(spark, texts), items.limit(0)).count() == 0
+
+
+def test_benchmark_search_equals_comparing_every_window(spark):
+    rng = random.Random(11)
+    say = lambda n: [rng.choice("red sun old map tea fox ice oak pen sky".split()) + str(rng.randrange(9)) for _ in range(n)]
+    items = {"long": say(60), "short": say(9), "twice": say(12) * 2, "two": ["too", "short"], "one": ["sole"], "none": []}
+    texts = [say(30) + items["long"] + say(20), items["long"][:50], say(5) + items["short"], items["short"][:7], items["twice"][:14],
+             items["twice"] + items["twice"], "it was Too short".split(), ["ends", "too"], ["short", "start"], ["sole"] * 3, []]
+    for edits in (1, 2, 3, 9):
+        copy = say(6) + items["long"] + say(6)
+        for _ in range(edits):
+            copy[rng.randrange(len(copy))] = "edited"
+        texts.append(copy)
+
+    def shingles(words):
+        width = min(5, len(words))
+        return Counter(tuple(w.lower() for w in words[k:k + width]) for k in range(len(words) - width + 1))
+
+    want = {}
+    for (doc, text), (name, item) in product(enumerate(texts), items.items()):
+        for start in range(len(text) if item else 0):
+            window = text[start:start + len(item)]
+            a, b = shingles(window), shingles(item)
+            share = (a & b).total() / (a | b).total()
+            if share >= 0.8:
+                want[doc, name] = max(share, want.get((doc, name), 0))
+    table = spark.createDataFrame([(name, " ".join(words)) for name, words in items.items()], "item_id string, text string")
+    found = decontamination.find_benchmark_items(frame(spark, [" ".join(t) for t in texts]), table).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(want)
+    assert {(6, "two"), (9, "one"), (0, "long"), (2, "short")} <= set(want)

@@ -65,50 +65,57 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_pieces(batch.column("text")):
             words, _, _, firsts = word_hashes(LOWER[data], offsets)
-            keep = np.flatnonzero(np.diff(firsts) >= SHINGLE)
-            shingles = window_hashes(words, SHINGLE).view(np.int64) if len(keep) else None
-            lists = [numbered(shingles[a:b - SHINGLE + 1].view(U64)).view(np.int64)
-                     for a, b in zip(firsts[keep], firsts[keep + 1])]
+            sizes = np.diff(firsts)
+            keep = np.flatnonzero(sizes)
+            widths = np.minimum(sizes[keep], SHINGLE)
+            shingles = {width: window_hashes(words, width) for width in np.unique(widths).tolist()}
+            lists = [numbered(shingles[width][a:b - width + 1]).view(np.int64)
+                     for a, b, width in zip(firsts[keep], firsts[keep + 1], widths.tolist())]
             yield pa.record_batch({
                 "item": batch.column("item").take(pa.array(first + keep)),
-                "size": np.diff(firsts)[keep].astype(np.int32),
+                "size": sizes[keep].astype(np.int32),
                 "print": fingerprints(words, firsts[keep], firsts[keep + 1]),
                 "shingles": pa.array(lists, pa.list_(pa.int64()))})
 
 
 def _window_rows(screen: np.ndarray, lengths: list[int], similarity: float):
+    by_width: dict[int, list[int]] = {}
+    for length in lengths:
+        by_width.setdefault(min(length, SHINGLE), []).append(length)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_pieces(batch.column("text")):
                 words, _, _, firsts = word_hashes(LOWER[data], offsets)
-                if len(words) < SHINGLE:
-                    continue
-                shingles = window_hashes(words, SHINGLE)
                 sizes = np.diff(firsts)
                 end = np.repeat(firsts[1:], sizes)
-                bit = shingles & U64((1 << SCREEN_BITS) - 1)
-                known = (screen[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) > 0
-                known &= np.arange(len(shingles)) + SHINGLE <= end[:len(shingles)]
-                at = np.flatnonzero(known)
-                seen = np.concatenate([[0], np.cumsum(known)])
-                starts, stops, wanted = [], [], []
-                for length in lengths:
-                    stop = np.minimum(at + length, end[at])
-                    full = length - SHINGLE + 1
-                    enough = seen[stop - SHINGLE + 1] - seen[at] >= similarity * full
-                    starts.append(at[enough])
-                    stops.append(stop[enough])
-                    wanted.append(np.full(int(enough.sum()), length, dtype=np.int32))
-                starts, stops, wanted = (np.concatenate(x) for x in (starts, stops, wanted))
-                if not len(starts):
-                    continue
-                row = np.searchsorted(firsts, starts, side="right") - 1
-                lists = [numbered(shingles[a:b - SHINGLE + 1]).view(np.int64) for a, b in zip(starts, stops)]
-                yield pa.record_batch({
-                    "id": batch.column("id").take(pa.array(first + row)),
-                    "start": (starts - firsts[row]).astype(np.int32), "words": (stops - starts).astype(np.int32),
-                    "size": wanted, "print": fingerprints(words, starts, stops),
-                    "shingles": pa.array(lists, pa.list_(pa.int64()))})
+                for width, sought in by_width.items():
+                    if len(words) < width:
+                        continue
+                    shingles = window_hashes(words, width)
+                    bit = shingles & U64((1 << SCREEN_BITS) - 1)
+                    known = (screen[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) > 0
+                    known &= np.arange(len(shingles)) + width <= end[:len(shingles)]
+                    at = np.flatnonzero(known)
+                    seen = np.concatenate([[0], np.cumsum(known)])
+                    starts, stops, wanted = [], [], []
+                    for length in sought:
+                        stop = np.minimum(at + length, end[at])
+                        full = length - width + 1
+                        enough = seen[stop - width + 1] - seen[at] >= similarity * full
+                        starts.append(at[enough])
+                        stops.append(stop[enough])
+                        wanted.append(np.full(int(enough.sum()), length, dtype=np.int32))
+                    starts, stops, wanted = (np.concatenate(x) for x in (starts, stops, wanted))
+                    if not len(starts):
+                        continue
+                    row = np.searchsorted(firsts, starts, side="right") - 1
+                    lists = [numbered(shingles[a:b - width + 1]).view(np.int64) for a, b in zip(starts, stops)]
+                    yield pa.record_batch({
+                        "id": batch.column("id").take(pa.array(first + row)),
+                        "start": (starts - firsts[row]).astype(np.int32), "words": (stops - starts).astype(np.int32),
+                        "size": wanted, "print": fingerprints(words, starts, stops),
+                        "shingles": pa.array(lists, pa.list_(pa.int64()))})
 
     return run
 
@@ -126,8 +133,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Texts are compared by 5-word shingles, ignoring the case of A to Z; a
     passage matches if its weighted Jaccard similarity with the item is at
-    least ``similarity``. Items of under five words are too short to be told
-    from ordinary language and are left out, as are null texts.
+    least ``similarity``. An item of under five words is one shingle, so it is
+    found wherever its whole word sequence stands; leave out of ``benchmark``
+    short items that are ordinary language. Items and texts without words
+    match nothing.
 
     Returns the best passage per document and item: both ids, ``start_word``,
     ``n_words`` and ``similarity``. Documents without a match have no row.
