@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +86,42 @@ def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, mid_dir):
             assert set(rows.columns) <= set(done.columns)
             for name in ("size", "part", "n_lines", "n_removed", "id", "a.b"):
                 assert {r[0] for r in done.select(f"`{name}`").distinct().collect()} <= {r[0] for r in rows.select(f"`{name}`").distinct().collect()}
+
+
+def test_toxicity_ratios_equal_plain_counting(spark):
+    # Made-up words; the first two texts count as toxic.
+    known = ["zarg blik zarg", "You zarg fool", "you kind fool", "kind words here", "blue sky here"]
+    others = ["zargon sky", "blik", None, "", "words you zarg never saw here", "kind kind kind"]
+    order, low, discount = toxicity.ORDER, toxicity.LOW_ORDER, toxicity.DISCOUNT
+
+    def grams(word):
+        padded = "\0" * (order - 2) + f" {word} "
+        return [padded[k:k + order] for k in range(len(word) + 1)]
+
+    counts = [Counter(g for t in part for w in t.lower().split() for g in grams(w)) for part in (known[:2], known[2:])]
+    everywhere = {g for t in known + others for w in (t or "").lower().split() for g in grams(w)}
+
+    def shared(gram, size):
+        if not size:
+            return 1 / 256
+        before = lambda end: len({g[-size - 1:] for g in everywhere if g.endswith(end)})
+        rivals = {g[-size:]: 0 for g in everywhere if g[-size:-1] == gram[-size:-1]}
+        total = sum(before(r) for r in rivals)
+        below = shared(gram, low if size == order - 1 else 0)
+        return (max(before(gram[-size:]) - discount, 0) + discount * len(rivals) * below) / total
+
+    def chance(gram, seen):
+        rivals = {g: n for g, n in seen.items() if g[:-1] == gram[:-1]}
+        total = sum(rivals.values())
+        below = shared(gram, order - 1)
+        return (max(seen[gram] - discount, 0) + discount * len(rivals) * below) / total if total else below
+
+    ratio = lambda word: sum(math.log(chance(g, counts[0]) / chance(g, counts[1])) for g in grams(word))
+    labelled = spark.createDataFrame([(t, int(k < 2)) for k, t in enumerate(known)], "text string, toxic int")
+    model = toxicity.fit_models(spark.createDataFrame([(t,) for t in known + others], "text string"), labelled)
+    for text, (window, whole, size) in zip(known + others, model.evidence(pa.array(known + others))):
+        each = [ratio(w) for w in (text or "").lower().split()]
+        width = toxicity.WINDOW
+        assert size == len(each)
+        assert window == pytest.approx(max((sum(each[k:k + width]) / width for k in range(len(each))), default=0))
+        assert whole == pytest.approx(sum(each) / max(1, len(each)))

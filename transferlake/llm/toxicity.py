@@ -3,7 +3,8 @@
 One Kneser-Ney model of word spelling is counted on toxic documents, one on
 ordinary ones. Both back off to the same lower-order model, whose continuation
 counts come from the whole collection; what neither model has seen therefore
-weighs nothing, however rare it is.
+weighs nothing, however rare it is. A text is judged by the two log-likelihoods
+per word, compared over the whole text and over its most toxic short window.
 """
 
 from __future__ import annotations
@@ -24,10 +25,8 @@ from transferlake.session import ship_library
 ORDER = 7
 LOW_ORDER = 3
 DISCOUNT = 0.9
-WINDOW = 8
-STRONGEST = 5
-CLEAR = 6.0  # up to this ratio, further words add to the first
-EVIDENCE = (*(f"word{k}" for k in range(1, STRONGEST + 1)), "word", "window", "whole", "size")
+WINDOW = 2  # words; longer windows dilute a single expression
+EVIDENCE = ("window", "whole", "size")
 
 
 def lower_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -126,7 +125,7 @@ class TwoModels:
         return out
 
     def evidence(self, column: pa.Array) -> np.ndarray:
-        """Per text: ratios of its most toxic words, of its most toxic window and of the whole per word; its size."""
+        """Per text: log-likelihood ratio per word of its most toxic window and of the whole; its number of words."""
         table = []
         for _, data, offsets in lower_pieces(column):
             rows = len(offsets) - 1
@@ -141,13 +140,8 @@ class TwoModels:
                 sums = np.concatenate([[0.0], np.cumsum(ratio)])
                 stop = np.minimum(np.arange(len(words)) + WINDOW, np.repeat(firsts[1:], sizes))
                 window = (sums[stop] - sums[:-1]) / WINDOW
-                for k in full:
-                    highest = np.unique(ratio[firsts[k]:firsts[k + 1]])[:-STRONGEST - 1:-1]
-                    out[k, :len(highest)] = np.minimum(highest, CLEAR)
-                words_in = sizes[full]
-                out[full, STRONGEST:] = np.column_stack([
-                    np.maximum.reduceat(ratio, firsts[:-1][full]), np.maximum.reduceat(window, firsts[:-1][full]),
-                    (sums[firsts[1:]] - sums[firsts[:-1]])[full] / words_in, words_in])
+                out[full] = np.column_stack([np.maximum.reduceat(window, firsts[:-1][full]),
+                                             (sums[firsts[1:]] - sums[firsts[:-1]])[full] / sizes[full], sizes[full]])
             table.append(out)
         return np.concatenate(table) if table else np.zeros((0, len(EVIDENCE)))
 
@@ -178,6 +172,19 @@ def continuation_counts(grams: DataFrame, order: int) -> DataFrame:
     return counts.join(totals, F.shiftright("key", 8) == F.col("context")).select("key", "n", "total", "kinds")
 
 
+def fit_models(texts: DataFrame, labelled: DataFrame) -> TwoModels:
+    """Count both models on ``labelled`` (text, toxic) and their backoff on all ``texts``; the labelled texts bound the size."""
+    counts = stored(labelled.mapInArrow(_count_grams(True), "gram long, toxic int, n long")
+                    .groupBy("gram").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
+                                         F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")))
+    everywhere = stored(texts.mapInArrow(_count_grams(False), "gram long").distinct())
+    needed = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("key")).distinct()
+    middle = continuation_counts(everywhere, ORDER - 1).join(needed, "key", "left_semi")
+    short = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * LOW_ORDER) - 1)).alias("key")).distinct()
+    low = continuation_counts(everywhere, LOW_ORDER).join(short, "key", "left_semi")
+    return TwoModels(*[sorted_columns(t) for t in (counts.withColumnRenamed("gram", "key"), middle, low)])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    sample: int = 5_000) -> DataFrame:
     """Score texts from 0 to 1 by how much likelier a toxic language model finds them than an ordinary one.
@@ -198,16 +205,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                     .union(labelled_sample(labels, "toxic", 0, sample).withColumn("toxic", F.lit(0))))
     known = stored(texts.join(F.broadcast(chosen), F.col("id") == F.col("doc_id")).select("id", "text", "toxic"))
     tuning = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    counts = stored(known.where(~tuning).mapInArrow(_count_grams(True), "gram long, toxic int, n long")
-                    .groupBy("gram").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
-                                         F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")))
-    everywhere = stored(texts.mapInArrow(_count_grams(False), "gram long").distinct())
-    needed = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("key")).distinct()
-    middle = continuation_counts(everywhere, ORDER - 1).join(needed, "key", "left_semi")
-    short = counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * LOW_ORDER) - 1)).alias("key")).distinct()
-    low = continuation_counts(everywhere, LOW_ORDER).join(short, "key", "left_semi")
-    model = spark.sparkContext.broadcast(TwoModels(*[
-        sorted_columns(t) for t in (counts.withColumnRenamed("gram", "key"), middle, low)]))
+    model = spark.sparkContext.broadcast(fit_models(texts, known.where(~tuning)))
 
     shape = "id long, " + ", ".join(f"{c} double" for c in EVIDENCE)
     tuned = known.where(tuning).mapInArrow(_evidence_rows(model), shape).join(F.broadcast(chosen), F.col("id") == F.col("doc_id"))
