@@ -32,7 +32,7 @@ def figure_revisions(silver_history: DataFrame, periods: DataFrame) -> DataFrame
     each delivery stood. A month of a neighborhood changes only at drops that
     bring or replace some of its rows, so only those states are computed.
     """
-    rows = silver_history.join(periods, ["source_sheet", "ingested_at"])
+    rows = silver_history.join(F.broadcast(periods), ["source_sheet", "ingested_at"])
     counts = value_counts(rows, [*CELL, "ingested_at", "replaced_at"],
                           {"price": to_cents(F.col("valor_transacao")), "unit_price": to_cents(F.col("price_per_m2"))})
     changes = (counts.groupBy(*CELL).agg(F.collect_set("ingested_at").alias("_in"), F.collect_set("replaced_at").alias("_out"))
@@ -87,7 +87,8 @@ def sheet_corrections(history: DataFrame, periods: DataFrame) -> DataFrame:
         F.struct(F.col("ingested_at").alias("dropped_at"), F.lit(1).alias("after"), F.array_intersect(own, F.coalesce("fields_before", none)).alias("compared"), F.col("follows").alias("counts")),
         F.struct(F.col("replaced_at").alias("dropped_at"), F.lit(0).alias("after"), F.array_intersect(own, F.coalesce("fields_after", none)).alias("compared"), F.col("replaced_at").isNotNull().alias("counts"))),
         lambda x: x["counts"])
-    placed = (history.join(versions, ["source_sheet", "ingested_at"])
+    # A sheet's rows may be a large share of all, so the few versions go to the rows and not the rows to their sheet.
+    placed = (history.join(F.broadcast(versions), ["source_sheet", "ingested_at"])
               .select(*fields, "source_sheet", F.inline(sides)).drop("counts"))
     shown = [F.when(F.array_contains("compared", c), F.col(c)) for c in fields]
     amount = parse_decimal(F.col("valor_transacao"), 18, 2).cast("decimal(38,2)")
