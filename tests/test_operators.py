@@ -257,3 +257,15 @@ def test_lookup_values_lose_spaces_before_a_final_line_break(spark):
 
     row = spark.createDataFrame([("abc \n",), (" abc\u00a0",)], "v string").select(trim_space_separators(F.col("v")).alias("v"))
     assert [r.v for r in row.collect()] == ["abc \n", "abc"]
+
+
+def test_repeated_ids_compare_rows_without_moving_them(spark, capsys):
+    early, later = dt.datetime(2026, 5, 1, 0, 0, 0, 1), dt.datetime(2026, 5, 1, 0, 0, 0, 2)
+    rows = [("same", "1", None, early), ("same", "1", None, early), ("time", "1", "x", early), ("time", "1", "x", later),
+            ("null", "1", None, early), ("null", "1", "", early), ("once", "1", "x", early)]
+    silver = spark.createDataFrame(rows, "transaction_id string, sql_cadastro string, complemento string, ingested_at timestamp").withColumns(
+        {"month_year": F.lit("2026-05"), "source_sheet": F.lit("MAI-2026")})
+    found = profile.repeated_transaction_ids(silver)
+    assert {r.transaction_id: (r.occurrences, r.identical) for r in found.collect()} == {"same": (2, True), "time": (2, False), "null": (2, False)}
+    found.explain()
+    assert "min(struct" not in capsys.readouterr().out
