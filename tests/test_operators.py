@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transferlake import config
-from transferlake.operators import explore, gold, load, medians, profile, quality
+from transferlake.operators import conform, explore, gold, load, medians, profile, quality
 from transferlake.plans.layers import Layers
 
 
@@ -269,3 +269,16 @@ def test_repeated_ids_compare_rows_without_moving_them(spark, capsys):
     assert {r.transaction_id: (r.occurrences, r.identical) for r in found.collect()} == {"same": (2, True), "time": (2, False), "null": (2, False)}
     found.explain()
     assert "min(struct" not in capsys.readouterr().out
+
+
+def test_silver_joins_rows_with_lookups_only(spark, capsys):
+    cells = {**dict.fromkeys(config.KEPT_FIELDS), "valor_transacao": "500000", "data_transacao": "2026-01-15", "cep": "1310100"}
+    raw = spark.createDataFrame([{**cells, "bairro": b, "source_sheet": "JAN-2026"} for b in ("JD PAULISTA", None)],
+                                ", ".join(f"{c} string" for c in [*config.KEPT_FIELDS, "source_sheet"]))
+    names = spark.createDataFrame([("01310100", "Bela Vista")], "cep string, bairro_from_cep string")
+    codes = spark.createDataFrame([("10", "CASA", "RESIDENCIAL")], "code string, label string, category string")
+    silver = conform.build_silver(raw.withColumn("ingested_at", F.current_timestamp()), names, codes, codes, "2026-05-10 00:00:00")
+    assert sorted(r.bairro_normalized for r in silver.collect()) == ["BELA VISTA", "JARDIM PAULISTA"]
+    capsys.readouterr()
+    silver.explain("cost")
+    assert capsys.readouterr().out.split("Physical Plan")[0].count("Join LeftOuter") == 3
