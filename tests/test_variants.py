@@ -39,6 +39,14 @@ def test_reentered_transfers_equal_all_pairs_compared(spark):
     assert variants.reentered_transfers(spark.createDataFrame([], SILVER)).count() == 0
 
 
+def test_reentered_transfers_move_each_digest_once_and_as_sixteen_bytes(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(variants, "connected_groups", lambda links: seen.append(links) or connected_groups(links))
+    variants.reentered_transfers(spark.createDataFrame([("t1", "1", "1", dt.date(2026, 1, 1), Decimal(5), "RUA A", "1", None, None)], SILVER))
+    assert {len(x) for r in seen[0].collect() for x in r} == {16}
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+
+
 def test_misspelled_neighborhoods_group_and_numbered_ones_stay_apart(spark):
     # Made-up names; the last two share no postal code with a near name.
     rows = [("VILA MARIANA", "04000-000")] * 5 + [("VILA MARIANNA", "04000000")] * 2 + [("VLA MARIANA", "4000000"), ("JARDIM ESTATE I", "04000000"),

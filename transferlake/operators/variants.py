@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transferlake import config
@@ -19,7 +19,7 @@ def _digits(c: str) -> Column:
 
 def _digest(fields: list[str]) -> Column:
     """A key of these fields' values; a NULL field is left out of the text that is digested."""
-    return F.md5(F.concat(F.lit(",".join(fields)), F.to_json(F.struct(*fields))))
+    return F.unhex(F.md5(F.concat(F.lit(",".join(fields)), F.to_json(F.struct(*fields)))))
 
 
 def reentered_transfers(silver: DataFrame) -> DataFrame:
@@ -27,20 +27,22 @@ def reentered_transfers(silver: DataFrame) -> DataFrame:
 
     Two rows are entries of one transfer when at most one compared field
     differs; chains of such rows form groups. Rows that differ in one field agree
-    in the digest of the seven others, so candidates meet by grouping on eight
-    digests per record, and each links to the smallest record of its digest
-    instead of to all others.
+    in the digest of the seven others, so candidates meet by eight digests per
+    record, and each links to the smallest record of its digest instead of to all
+    others. Digests move once, and records that are neither linked nor repeated
+    are left out before groups are summed up.
     """
     numbers = {c: _digits(c) for c in ("sql_cadastro", "cep")}
     rows = silver.select("transaction_id", *[numbers.get(c, F.col(c)).alias(c) for c in COMPARED])
     records = (rows.groupBy("transaction_id", *COMPARED).agg(F.count("*").alias("entries"))
-               .withColumn("record", _digest(COMPARED)))
+               .withColumn("record", _digest(["transaction_id", *COMPARED])))
     sevens = F.array(*[_digest([c for c in COMPARED if c != left_out]) for left_out in COMPARED])
-    keys = records.dropDuplicates(["record"]).select("record", F.explode(sevens).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("record").alias("b"), F.max("record").alias("last")).where("b <> last")
-    groups = connected_groups(keys.join(shared, "key").select(F.col("record").alias("a"), "b"))
+    keys = records.select("record", F.explode(sevens).alias("key"))
+    links = keys.select(F.col("record").alias("a"), F.min("record").over(Window.partitionBy("key")).alias("b"))
+    groups = connected_groups(links)
     slipped = [F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count("*"))), F.lit(c)) for c in COMPARED]
     return (records.join(groups.withColumnRenamed("id", "record"), "record", "left")
+            .where("root is not null or entries > 1")
             .groupBy(F.coalesce("root", "record").alias("root"))
             .agg(F.sort_array(F.collect_set("transaction_id")).alias("transaction_ids"), F.sum("entries").alias("entries"),
                  F.array_compact(F.array(*slipped)).alias("slipped_fields"))
